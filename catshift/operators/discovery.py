@@ -1,8 +1,7 @@
 """Discovery: projects from the asset inventory, their ancestry, and catalog snapshots.
 
-The folder tree is walked once, node by node, with a self-join per level; projects then join the
-resolved nodes once.  The walk is unrolled a few levels at a time between lineage cuts, so a
-deep or cyclic tree never builds an unbounded plan, and every walk ends because a revisit stops it.
+The folder tree is walked once, level by level, in a recursive query; projects then join the
+resolved nodes once, so the per-project work is one join whatever the depth of the tree.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from pyspark.sql import functions as F
 
 from catshift import ENTRY_GROUP, SOURCE_SYSTEM, TAG_TEMPLATE, TARGET_SYSTEM
 from catshift.functions.names import parse_name, source_name
-from catshift.session import materialize
 
 SERVICE_ASSET_TYPE = "serviceusage.apis.example/Service"
 SOURCE_API = "datacatalog.apis.example"
@@ -74,57 +72,63 @@ def merge_projects(rows: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------------------ folder walk
 
-def _walk_step(state: DataFrame, nodes: DataFrame) -> DataFrame:
-    parent = nodes.select(F.col("nodeId").alias("_nid"), F.col("nodeType").alias("_ntype"),
-                          F.col("parentId").alias("_npar"))
-    joined = state.join(parent, F.col("status").isNull() & (F.col("cur") == F.col("_nid")),
-                        "left")
-    active = F.col("status").isNull()
-    revisit = active & F.array_contains("ids", F.col("cur"))
-    missing = active & ~revisit & F.col("_nid").isNull()
-    advance = active & ~revisit & ~missing
-    first = F.array_position("ids", F.col("cur"))
-    cycle = F.slice("ids", first.cast("int"), (F.size("ids") - first + 1).cast("int"))
-    return joined.select(
-        "start",
-        F.when(advance, F.array_append("path", F.struct(F.col("_ntype").alias("type"),
-                                                        F.col("_nid").alias("id"))))
-        .otherwise(F.col("path")).alias("path"),
-        F.when(advance, F.array_append("ids", F.col("_nid"))).otherwise(F.col("ids"))
-        .alias("ids"),
-        F.when(advance, F.col("_npar")).otherwise(F.col("cur")).alias("cur"),
-        F.when(revisit, F.lit("CYCLE")).when(missing, F.lit("DANGLING"))
-        .when(advance & F.col("_npar").isNull(), F.lit("OK"))
-        .otherwise(F.col("status")).alias("status"),
-        F.when(revisit, F.array_min(cycle)).when(missing, F.col("cur"))
-        .otherwise(F.col("cause")).alias("cause"),
-    )
+# One walk step per recursion level: follow the parent pointer of every walk still open, and
+# close it at a root (OK), at an id the tree lacks (DANGLING) or at a revisit (CYCLE, whose
+# cause is the least id on the cycle).
+_WALK_SQL = """
+WITH RECURSIVE walk(start, path, ids, cur, status, cause) AS (
+  SELECT nodeId, array(named_struct('type', nodeType, 'id', nodeId)), array(nodeId), parentId,
+         CASE WHEN parentId IS NULL THEN 'OK' END, CAST(NULL AS STRING)
+  FROM {nodes}
+  UNION ALL
+  SELECT w.start,
+         CASE WHEN NOT array_contains(w.ids, w.cur) AND n.nodeId IS NOT NULL
+              THEN array_append(w.path, named_struct('type', n.nodeType, 'id', n.nodeId))
+              ELSE w.path END,
+         CASE WHEN NOT array_contains(w.ids, w.cur) AND n.nodeId IS NOT NULL
+              THEN array_append(w.ids, n.nodeId) ELSE w.ids END,
+         CASE WHEN NOT array_contains(w.ids, w.cur) AND n.nodeId IS NOT NULL
+              THEN n.parentId ELSE w.cur END,
+         CASE WHEN array_contains(w.ids, w.cur) THEN 'CYCLE'
+              WHEN n.nodeId IS NULL THEN 'DANGLING'
+              WHEN n.parentId IS NULL THEN 'OK' END,
+         CASE WHEN array_contains(w.ids, w.cur)
+              THEN array_min(slice(w.ids, array_position(w.ids, w.cur),
+                                   size(w.ids) - array_position(w.ids, w.cur) + 1))
+              WHEN n.nodeId IS NULL THEN w.cur END
+  FROM walk w LEFT JOIN {nodes} n ON w.cur = n.nodeId
+  WHERE w.status IS NULL
+)
+SELECT start, path, status, cause FROM walk WHERE status IS NOT NULL
+"""
 
+# Resolved folder trees of this session, by the files they were read from.  Exports are
+# written once, so a tree read from the same files resolves the same way.
+_RESOLVED_TREES: dict[tuple, DataFrame] = {}
 
-def walk_folder_tree(folder_tree: DataFrame, levels_per_pass: int = 6) -> DataFrame:
+
+def walk_folder_tree(folder_tree: DataFrame) -> DataFrame:
     """Follow parent pointers from every node of the folder tree.
 
     Returns ``start, path, status, cause`` per node, where ``path`` lists the visited nodes
     ``{type, id}`` from the node itself upwards (types as stored), ``status`` is ``OK`` (reached
     a node with a null parent), ``DANGLING`` (reached an id the tree lacks, given as ``cause``)
     or ``CYCLE`` (revisited a node; ``cause`` is the least id of the cycle, as a string).
+
+    The walk is a recursive common table expression: Spark iterates it level by level inside
+    one query, so the depth is found at run time and a cycle ends its walk at the revisit.  A
+    folder tree is small next to the tables that join it, and its walk is kept in memory for
+    the session; Spark recomputes it from its files if an executor holding it is lost.
     """
+    spark = folder_tree.sparkSession
+    key = (spark.sparkContext.applicationId, tuple(sorted(folder_tree.inputFiles())))
+    cached = _RESOLVED_TREES.get(key)
+    if cached is not None:
+        return cached
     nodes = folder_tree.select("nodeId", "nodeType", "parentId").dropDuplicates(["nodeId"])
-    state = nodes.select(
-        F.col("nodeId").alias("start"),
-        F.array(F.struct(F.col("nodeType").alias("type"), F.col("nodeId").alias("id")))
-        .alias("path"),
-        F.array(F.col("nodeId")).alias("ids"),
-        F.col("parentId").alias("cur"),
-        F.when(F.col("parentId").isNull(), F.lit("OK")).alias("status"),
-        F.lit(None).cast("string").alias("cause"),
-    )
-    while True:
-        for _ in range(levels_per_pass):
-            state = _walk_step(state, nodes)
-        state = materialize(state)
-        if state.where(F.col("status").isNull()).limit(1).count() == 0:
-            return state.select("start", "path", "status", "cause")
+    walk = spark.sql(_WALK_SQL, nodes=nodes).persist()
+    _RESOLVED_TREES[key] = walk
+    return walk
 
 
 def hierarchy_cycles(folder_tree: DataFrame) -> DataFrame:

@@ -36,6 +36,8 @@ class Period:
 
 DEFAULT_PERIOD = Period()
 
+_SHARED: dict[tuple, DataFrame] = {}
+
 
 class MigrationContext:
     def __init__(self, spark: SparkSession, tables_dir: str, period: Period = DEFAULT_PERIOD,
@@ -49,20 +51,36 @@ class MigrationContext:
         return self.export.table(name)
 
     # discovery -------------------------------------------------------------------------
-    @cached_property
-    def _projects_and_rejects(self) -> tuple[DataFrame, DataFrame]:
-        return discovery.discover_projects(self.table("service_assets"),
-                                           self.table("project_parents"),
-                                           self.table("folder_tree"), self.period.run_date)
+    def _shared(self, what: str, tables: tuple[str, ...], build) -> DataFrame:
+        """A conformed table shared by the reports of this session, built once per input.
+
+        Export folders are written once, so the same input files give the same table; it is
+        persisted (memory, spilling to disk) and Spark recomputes lost blocks from its files.
+        """
+        files = tuple(tuple(sorted(self.table(t).inputFiles())) for t in tables)
+        key = (self.spark.sparkContext.applicationId, what, files, self.period)
+        shared = _SHARED.get(key)
+        if shared is None:
+            shared = build().persist()
+            _SHARED[key] = shared
+        return shared
 
-    @property
+    @cached_property
     def projects(self) -> DataFrame:
-        return self._projects_and_rejects[0]
+        """The discovered projects snapshot of ``run_date``."""
+        return self._shared(
+            "projects", ("service_assets", "project_parents", "folder_tree"),
+            lambda: discovery.discover_projects(self.table("service_assets"),
+                                                self.table("project_parents"),
+                                                self.table("folder_tree"),
+                                                self.period.run_date)[0])
 
     @cached_property
     def snapshots(self) -> DataFrame:
         """Catalog snapshot rows of every search date, future-dated exports included."""
-        return discovery.catalog_resources(self.table("source_catalog"), self.projects)[0]
+        return self._shared(
+            "snapshots", ("source_catalog", "service_assets", "project_parents", "folder_tree"),
+            lambda: discovery.catalog_resources(self.table("source_catalog"), self.projects)[0])
 
     def current(self, as_of: dt.date | str | None = None) -> DataFrame:
         """Snapshot rows at each kind's latest date on or before ``as_of``."""

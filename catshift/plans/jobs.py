@@ -8,6 +8,7 @@ the partitions the job owns, so a rerun or a retried task after a lost executor
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -197,13 +198,25 @@ def write_plan(plan: DataFrame, out_dir: str, name: str) -> DataFrame:
 
 def _apply(ctx: MigrationContext, out_dir: str, stage: str, plan: DataFrame, apply,
            as_of: dt.date | None) -> DataFrame:
+    """Apply a plan against the current catalog; append outcomes and write the next state.
+
+    Outcomes are computed once and kept for both writes; the result is read back from the
+    outcome ledger, tagged with this run's id.
+    """
     catalog = ctx.current(as_of or ctx.period.as_of)
     nxt, outcomes = apply(plan, catalog)
-    stamped = outcomes.withColumn("stage", F.lit(stage)).withColumn("runAt",
-                                                                     F.current_timestamp())
-    stamped.write.mode("append").parquet(_path(out_dir, "outcomes"))
-    nxt.write.mode("overwrite").parquet(_path(out_dir, f"next_catalog/{stage.lower()}"))
-    return outcomes
+    run_id = uuid.uuid4().hex
+    ledger = _path(out_dir, "outcomes")
+    kept = outcomes.persist()
+    try:
+        (kept.withColumn("stage", F.lit(stage)).withColumn("runAt", F.current_timestamp())
+         .withColumn("runId", F.lit(run_id))
+         .write.mode("append").partitionBy("runId").parquet(ledger))
+        nxt.write.mode("overwrite").parquet(_path(out_dir, f"next_catalog/{stage.lower()}"))
+    finally:
+        kept.unpersist()
+    return (ctx.spark.read.parquet(ledger).where(F.col("runId") == F.lit(run_id))
+            .select(*migration.OUTCOME_COLUMNS))
 
 
 def publish_private_templates(ctx: MigrationContext, out_dir: str, scope_text: str,

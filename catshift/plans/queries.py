@@ -34,6 +34,11 @@ def _scope(ctx: MigrationContext, scope_text: str | None) -> str:
 
 # ------------------------------------------------------------------------ audit reports
 
+def ingest_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed audit table: kept source-catalog entries, one per insertId, with UTC day."""
+    return _ctx(spark, tables_dir).landed
+
+
 def resource_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per authorization check of each kept audit entry."""
     return audit.resource_interactions(_ctx(spark, tables_dir).landed)

@@ -123,7 +123,7 @@ def update_interactions(batch: DataFrame, batch_id: int, folder: str,
     spark = batch.sparkSession
     landed_table = f"{folder.rstrip('/')}/landed"
     interactions_table = f"{folder.rstrip('/')}/interactions"
-    kept = ingest_audit_log(batch, audit_filter).select(*LANDED_COLUMNS)
+    kept = ingest_audit_log(batch, audit_filter).select(*LANDED_COLUMNS).persist()
     new_interactions = _not_yet_stored(spark, interactions_with_time(kept), interactions_table)
     new_interactions = new_interactions.select(*INTERACTION_COLUMNS).persist()
     try:
@@ -135,9 +135,10 @@ def update_interactions(batch: DataFrame, batch_id: int, folder: str,
              .option("partitionOverwriteMode", "dynamic")
              .parquet(_summary_versions(folder)))
         _append(new_interactions, interactions_table)
+        _append(_not_yet_stored(spark, kept, landed_table), landed_table)
     finally:
         new_interactions.unpersist()
-    _append(_not_yet_stored(spark, kept, landed_table), landed_table)
+        kept.unpersist()
 
 
 def maintain_interactions(spark: SparkSession, raw_folder: str, folder: str,
