@@ -61,6 +61,8 @@ class AuditFilter:
         return [self.method_prefix + m for m in DENIED_METHODS]
 
     def condition(self, payload: Column) -> Column:
+        """A filter predicate (null counts as false), a plain conjunction so that the service
+        and method tests reach the Parquet scan."""
         method = payload["methodName"]
         keep = ((payload["serviceName"] == F.lit(self.service))
                 & method.isin(self.allowed())
@@ -69,7 +71,7 @@ class AuditFilter:
         if self.exempt_principals:
             email = payload["authenticationInfo"]["principalEmail"]
             keep = keep & (email.isNull() | ~email.isin(list(self.exempt_principals)))
-        return F.coalesce(keep, F.lit(False))
+        return keep
 
 
 def resource_type_of_method(method: Column) -> Column:

@@ -2,7 +2,8 @@
 
 ``MigrationContext`` is the unit a job works on: the export's input tables plus the discovered
 projects, the dated catalog snapshots, both catalog views, the stored policies and the landed
-audit entries.  Each is built once per context; Spark re-plans nothing the job does not use.
+audit entries.  Each is built once per context; the discovered projects, the snapshots and the
+landed audit entries are also shared by all reports of a session that read the same export.
 """
 
 from __future__ import annotations
@@ -58,7 +59,8 @@ class MigrationContext:
         persisted (memory, spilling to disk) and Spark recomputes lost blocks from its files.
         """
         files = tuple(tuple(sorted(self.table(t).inputFiles())) for t in tables)
-        key = (self.spark.sparkContext.applicationId, what, files, self.period)
+        key = (self.spark.sparkContext.applicationId, what, files, self.period,
+               self.audit_filter)
         shared = _SHARED.get(key)
         if shared is None:
             shared = build().persist()
@@ -108,7 +110,10 @@ class MigrationContext:
     # audit ------------------------------------------------------------------------------
     @cached_property
     def landed(self) -> DataFrame:
-        return audit.ingest_audit_log(self.table("raw_audit_log"), self.audit_filter)
+        """Kept audit entries, one per insertId: the input of every audit report."""
+        return self._shared(
+            "landed", ("raw_audit_log",),
+            lambda: audit.ingest_audit_log(self.table("raw_audit_log"), self.audit_filter))
 
     @cached_property
     def interactions(self) -> DataFrame:

@@ -69,7 +69,9 @@ def _not_yet_stored(spark: SparkSession, rows: DataFrame, table: str) -> DataFra
 
 
 def _append(rows: DataFrame, table: str) -> None:
-    rows.write.mode("append").partitionBy("day").parquet(table)
+    """Append to a day-partitioned table.  The rebalance lets AQE coalesce small days into few
+    files and split a day that holds most of a batch, so neither file count nor skew grows."""
+    rows.hint("rebalance", "day").write.mode("append").partitionBy("day").parquet(table)
 
 
 def land_batch(batch: DataFrame, landed_table: str,
@@ -209,7 +211,7 @@ def backfill_audit_days(raw: DataFrame, landed_table: str, from_day: str | dt.da
         rows = rows.where(F.col("day") >= F.lit(str(from_day)).cast("date"))
     if to_day is not None:
         rows = rows.where(F.col("day") <= F.lit(str(to_day)).cast("date"))
-    (rows.select(*LANDED_COLUMNS).write.mode("overwrite")
+    (rows.select(*LANDED_COLUMNS).hint("rebalance", "day").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(landed_table))
     landed = raw.sparkSession.read.parquet(landed_table)
     if from_day is not None:
