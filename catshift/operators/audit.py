@@ -163,18 +163,29 @@ def late_audit_arrivals(landed: DataFrame, late_after_seconds: int = 86_400) ->
 
 # ------------------------------------------------------------------------- attribution
 
-def attributed(interactions: DataFrame) -> DataFrame:
-    """Interactions with the group or template their resource name rolls up to, if any."""
+def attributed(rows: DataFrame) -> DataFrame:
+    """Rows with the group or template their ``resourceName`` rolls up to, if any.
+
+    Callers first reduce interactions to distinct names (with the keys they need), so the name
+    patterns run once per distinct name and key, not once per authorization check.
+    """
     parent = parent_resource(F.col("resourceName"))
-    return interactions.withColumn("_parent", parent).select(
+    return rows.withColumn("_parent", parent).select(
         "*", F.col("_parent.resourceType").alias("parentType"),
         F.col("_parent.resourceName").alias("parentName")).drop("_parent")
 
 
+def calls_by_name(interactions: DataFrame, *keys: str) -> DataFrame:
+    """Checks and last call time per (resourceName, keys), aggregated on the map side."""
+    return interactions.groupBy("resourceName", *keys).agg(
+        F.count("*").alias("_checks"), F.max("timestamp").alias("_last"))
+
+
 def _per_parent_principal(interactions: DataFrame) -> DataFrame:
-    return (attributed(interactions).where(F.col("parentName").isNotNull())
+    return (attributed(calls_by_name(interactions, "principal"))
+            .where(F.col("parentName").isNotNull())
             .groupBy("parentType", "parentName", "principal")
-            .agg(F.count("*").alias("_checks")))
+            .agg(F.sum("_checks").alias("_checks")))
 
 
 def resource_usage(current: DataFrame, interactions: DataFrame) -> DataFrame:
@@ -197,10 +208,10 @@ def unused_resources(current: DataFrame, interactions: DataFrame, as_of: str | d
     the last time any attributed check happened on or before ``as_of``."""
     end = _date(as_of)
     start = F.date_sub(end, days)
-    per = (attributed(interactions).where(F.col("parentName").isNotNull()
-                                          & (F.col("day") <= end))
+    per = (attributed(calls_by_name(interactions.where(F.col("day") <= end), "day"))
+           .where(F.col("parentName").isNotNull())
            .groupBy("parentType", "parentName")
-           .agg(F.max("timestamp").alias("lastUsed"),
+           .agg(F.max("_last").alias("lastUsed"),
                 F.count_if(F.col("day") >= start).alias("_recent")))
     resources = current.select("resourceType", "resourceName").distinct()
     joined = resources.join(per, (resources["resourceType"] == per["parentType"])
@@ -221,10 +232,11 @@ def source_usage_after_transfer(snapshots: DataFrame, interactions: DataFrame,
                                 as_of: str | dt.date) -> DataFrame:
     """Principals still calling the source catalog on resources after their transfer."""
     moved = transfer_dates(snapshots, as_of)
-    calls = (attributed(interactions)
-             .where(F.col("parentName").isNotNull() & F.col("principal").isNotNull())
+    calls = (attributed(calls_by_name(interactions.where(F.col("principal").isNotNull()),
+                                      "principal", "day"))
+             .where(F.col("parentName").isNotNull())
              .groupBy("parentType", "parentName", "principal", "day")
-             .agg(F.count("*").alias("_checks"), F.max("timestamp").alias("_last")))
+             .agg(F.sum("_checks").alias("_checks"), F.max("_last").alias("_last")))
     joined = calls.join(moved, (calls["parentType"] == moved["resourceType"])
                         & (calls["parentName"] == moved["resourceName"]))
     after = joined.where(F.col("day") >= F.col("transferDate"))
@@ -235,9 +247,7 @@ def source_usage_after_transfer(snapshots: DataFrame, interactions: DataFrame,
 
 def unknown_resource_calls(interactions: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Checks on names that roll up to no catalog resource of any snapshot date."""
-    per_name = (attributed(interactions)
-                .groupBy("resourceName", "parentName", "principal")
-                .agg(F.count("*").alias("_checks")))
+    per_name = attributed(calls_by_name(interactions, "principal"))
     known = snapshots.select(F.col("resourceName").alias("parentName")).distinct()
     unknown = per_name.join(known, "parentName", "left_anti")
     return unknown.groupBy("resourceName").agg(

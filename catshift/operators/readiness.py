@@ -104,7 +104,8 @@ def scope_impact(scope: str, scoped_projects: DataFrame, current: DataFrame,
         F.count_if(F.col("_policy").isNotNull()).alias("withPolicies"))
     keys = resources.select(F.col("resourceType").alias("parentType"),
                             F.col("resourceName").alias("parentName")).distinct()
-    touched = (attributed(interactions).where(F.col("principal").isNotNull())
+    touched = (attributed(interactions.where(F.col("principal").isNotNull())
+                          .select("resourceName", "principal").distinct())
                .select("parentType", "parentName", "principal").distinct()
                .join(keys, ["parentType", "parentName"], "left_semi"))
     principals = touched.agg(F.count_distinct("principal").alias("principals"))

@@ -42,3 +42,19 @@ def test_backfill_replaces_only_its_days(spark, scratch):
     assert [(r["day"], r["entries"]) for r in again] == [(middle, full[middle])]
     landed = spark.read.parquet(table).groupBy("day").agg(F.count("*").alias("n"))
     assert {r["day"]: r["n"] for r in landed.collect()} == full
+
+
+def test_landing_stream_restarts_without_repeats(spark, scratch):
+    raw = raw_log(spark)
+    bucket = F.abs(F.hash("insertId")) % 2
+    source = os.path.join(scratch, "arrivals")
+    raw.where(bucket == 0).coalesce(1).write.parquet(os.path.join(source, "arrival=1"))
+    landed = os.path.join(scratch, "landed")
+    checkpoint = os.path.join(scratch, "checkpoint")
+    audit_stream.ingest_audit_stream(spark, source, landed, checkpoint).awaitTermination()
+    # The second arrival redelivers every entry of the first one as well.
+    raw.coalesce(1).write.parquet(os.path.join(source, "arrival=2"))
+    audit_stream.ingest_audit_stream(spark, source, landed, checkpoint).awaitTermination()
+    got = spark.read.parquet(landed)
+    assert got.count() == audit.ingest_audit_log(raw).count()
+    assert got.select("insertId").distinct().count() == got.count()
