@@ -8,12 +8,8 @@ checkpoint folder and return what they wrote or computed.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from catshift import ENTRY_GROUP, SOURCE_SYSTEM, TAG_TEMPLATE, TARGET_SYSTEM
 from catshift.operators import (audit, capacity, discovery, migration, names, policies,
                                 readiness, scope, snapshots, work_items)
 from catshift.plans import jobs
