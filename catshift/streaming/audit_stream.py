@@ -19,7 +19,6 @@ the triggers, restarts or arrival order.
 from __future__ import annotations
 
 import datetime as dt
-import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -170,14 +169,18 @@ def hourly_calls(stream: DataFrame, lateness: str = "6 hours",
     """Streaming hourly entries and checks per resource type by event time.
 
     The watermark bounds state: an hour's window is final once events ``lateness`` past its end
-    have been seen, and later entries for it are dropped.
+    have been seen, and later entries for it are dropped.  A redelivered entry repeats its event
+    time, so de-duplicating on insertId within the same watermark drops every copy that is not
+    itself too late.
     """
-    kept = stream.where(audit_filter.condition(F.col("protoPayload")))
+    kept = (stream.where(audit_filter.condition(F.col("protoPayload")))
+            .withWatermark("timestamp", lateness)
+            .dropDuplicatesWithinWatermark(["insertId"]))
     rows = kept.select(
         "timestamp",
         resource_type_of_method(F.col("protoPayload.methodName")).alias("resourceType"),
         F.coalesce(F.size("protoPayload.authorizationInfo"), F.lit(0)).alias("_checks"))
-    return (rows.withWatermark("timestamp", lateness)
+    return (rows
             .groupBy(F.window("timestamp", "1 hour").alias("window"), "resourceType")
             .agg(F.count("*").alias("entries"), F.sum("_checks").cast("bigint").alias("checks"))
             .select(F.col("window.start").alias("hourStart"),
@@ -220,10 +223,3 @@ def backfill_audit_days(raw: DataFrame, landed_table: str, from_day: str | dt.da
         landed = landed.where(F.col("day") <= F.lit(str(to_day)).cast("date"))
     return landed.groupBy("day").agg(F.count_distinct("insertId").alias("entries"))
 
-
-def describe(folder: str) -> str:
-    """Where each table of an interactions folder lives, as JSON (for operators)."""
-    base = folder.rstrip("/")
-    return json.dumps({"checkpoint": f"{base}/checkpoint", "landed": f"{base}/landed",
-                       "interactions": f"{base}/interactions",
-                       "summary": f"{base}/summary"})

@@ -58,3 +58,19 @@ def test_landing_stream_restarts_without_repeats(spark, scratch):
     got = spark.read.parquet(landed)
     assert got.count() == audit.ingest_audit_log(raw).count()
     assert got.select("insertId").distinct().count() == got.count()
+
+
+def test_hourly_stream_emits_final_hours_without_copies(spark, scratch):
+    tables = data_dir("odd")
+    hourly = audit_stream.run_hourly_calls(spark, tables, os.path.join(scratch, "hourly"),
+                                           os.path.join(scratch, "checkpoint"),
+                                           "raw_audit_log.parquet", "6 hours")
+    landed = audit.ingest_audit_log(raw_log(spark))
+    last = landed.agg(F.max("timestamp")).first()[0]
+    hour = F.date_trunc("hour", "timestamp")
+    cutoff = F.lit(last) - F.expr("INTERVAL 7 HOURS")
+    final = (landed.where(hour <= cutoff).groupBy(hour.alias("hourStart"))
+             .agg(F.count("*").alias("entries")))
+    emitted = hourly.groupBy("hourStart").agg(F.sum("entries").alias("entries"))
+    assert spark_rows(emitted.join(final.select("hourStart"), "hourStart", "left_semi")) == \
+        spark_rows(final)
