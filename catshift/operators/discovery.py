@@ -104,7 +104,7 @@ SELECT start, path, status, cause FROM walk WHERE status IS NOT NULL
 
 # Resolved folder trees of this session, by the files they were read from.  Exports are
 # written once, so a tree read from the same files resolves the same way.
-_RESOLVED_TREES: dict[tuple, DataFrame] = {}
+RESOLVED_TREES: dict[tuple, DataFrame] = {}
 
 
 def walk_folder_tree(folder_tree: DataFrame) -> DataFrame:
@@ -122,12 +122,12 @@ def walk_folder_tree(folder_tree: DataFrame) -> DataFrame:
     """
     spark = folder_tree.sparkSession
     key = (spark.sparkContext.applicationId, tuple(sorted(folder_tree.inputFiles())))
-    cached = _RESOLVED_TREES.get(key)
+    cached = RESOLVED_TREES.get(key)
     if cached is not None:
         return cached
     nodes = folder_tree.select("nodeId", "nodeType", "parentId").dropDuplicates(["nodeId"])
     walk = spark.sql(_WALK_SQL, nodes=nodes).persist()
-    _RESOLVED_TREES[key] = walk
+    RESOLVED_TREES[key] = walk
     return walk
 
 

@@ -100,6 +100,17 @@ def current_resources(groups_view: DataFrame, templates_view: DataFrame) -> Data
     return latest(groups_view, ENTRY_GROUP).unionByName(latest(templates_view, TAG_TEMPLATE))
 
 
+def resources_as_of(groups_view: DataFrame, templates_view: DataFrame,
+                    as_of: str | dt.date) -> DataFrame:
+    """Rows of both views at each view's greatest date on or before ``as_of``, so that
+    future-dated exports do not replace the reporting date."""
+    def latest(view: DataFrame, kind: str) -> DataFrame:
+        return latest_on_or_before(view, as_of, per=None).select(
+            F.lit(kind).alias("resourceType"), "resourceName", "dataplexResourceName",
+            "createdAt")
+    return latest(groups_view, ENTRY_GROUP).unionByName(latest(templates_view, TAG_TEMPLATE))
+
+
 def iam_policies_comparison(resources: DataFrame, stored: DataFrame) -> DataFrame:
     """Each current resource's source policy beside its target policy; no diff is taken."""
     source = stored.where(F.col("system") == F.lit(SOURCE_SYSTEM)).select(

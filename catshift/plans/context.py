@@ -40,6 +40,18 @@ DEFAULT_PERIOD = Period()
 _SHARED: dict[tuple, DataFrame] = {}
 
 
+def release_shared(spark: SparkSession) -> int:
+    """Unpersist the conformed tables this session shares (for example after an export is
+    replaced by a newer one); returns how many were released."""
+    app = spark.sparkContext.applicationId
+    released = 0
+    for shared in (_SHARED, discovery.RESOLVED_TREES):
+        for key in [k for k in shared if k[0] == app]:
+            shared.pop(key).unpersist()
+            released += 1
+    return released
+
+
 class MigrationContext:
     def __init__(self, spark: SparkSession, tables_dir: str, period: Period = DEFAULT_PERIOD,
                  audit_filter: AuditFilter = audit.DEFAULT_FILTER):

@@ -338,6 +338,15 @@ def iam_policies_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ctx(spark, tables_dir).comparison
 
 
+def iam_policies_comparison_as_of(spark: SparkSession, tables_dir: str,
+                                  as_of=None) -> DataFrame:
+    """The policy comparison for the resources of the latest snapshot on or before as_of."""
+    ctx = _ctx(spark, tables_dir)
+    resources = policies.resources_as_of(ctx.groups_view, ctx.templates_view,
+                                         as_of or ctx.period.as_of)
+    return policies.iam_policies_comparison(resources, ctx.stored_policies)
+
+
 def policy_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored policies flattened to one row per resource, system, role and member."""
     return policies.policy_members(_ctx(spark, tables_dir).stored_policies)
