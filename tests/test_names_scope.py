@@ -1,4 +1,4 @@
-"""Name matching and scope selection, with the source system's own test cases."""
+"""Name matching and scope selection: direct, suffixed and missing names; nested scopes."""
 
 import datetime as dt
 
