@@ -118,3 +118,28 @@ def test_approx_distinct_is_exact_for_small_groups(spark):
     exact = inter.groupBy("resourceName").agg(F.count_distinct("principal").alias("e"))
     joined = approx.join(exact, "resourceName")
     assert joined.where(F.col("approxPrincipals") != F.col("e")).count() == 0
+
+
+def test_approximate_reports_within_their_bounds(spark):
+    from catshift.plans import queries
+    from helpers import data_dir
+    tables = data_dir("sf0.01")
+    interactions = queries.resource_interactions(spark, tables)
+    exact = interactions.groupBy("resourceName").agg(
+        F.count_distinct("principal").alias("exact"), F.count("*").alias("n"))
+    approx = queries.approx_principals_per_resource(spark, tables).join(exact, "resourceName")
+    rows = approx.collect()
+    assert all(r["checks"] == r["n"] for r in rows)
+    assert all(r["approxPrincipals"] == r["exact"] for r in rows if r["exact"] <= 10)
+    close = sum(abs(r["approxPrincipals"] - r["exact"]) <= 0.05 * r["exact"] for r in rows)
+    assert close >= 0.95 * len(rows)
+    landed = queries.ingest_audit_log(spark, tables)
+    principal = F.coalesce(F.col("protopayload_auditlog.authenticationInfo.principalSubject"),
+                           F.concat(F.lit("user:"),
+                                    F.col("protopayload_auditlog.authenticationInfo.principalEmail")))
+    daily_exact = landed.groupBy("day").agg(F.count_distinct(principal).alias("exact"),
+                                            F.count("*").alias("n"))
+    daily = queries.approx_daily_active_principals(spark, tables).join(daily_exact, "day")
+    for r in daily.collect():
+        assert r["entries"] == r["n"]
+        assert abs(r["approxPrincipals"] - r["exact"]) <= 0.05 * r["exact"]
