@@ -21,13 +21,13 @@ BINDINGS_TYPE = "array<struct<role:string,members:array<string>>>"
 def latest_policies(policy_reads: DataFrame) -> DataFrame:
     """One row per (resourceName, system): bindings and readAt of the newest read.
 
-    Ties on readAt go to the read with more binding entries, then to the greater JSON text, so
-    the choice is deterministic.  Null bindings (nothing stored) stay distinct from ``[]``.
+    Ties on readAt go to the read with more binding entries, then to the greater hash of the
+    bindings, so the choice is deterministic.  Null bindings (nothing stored) stay distinct from ``[]``.
     ``max_by`` aggregates partially on the map side, so a resource read very often does not
     gather its reads in one task.
     """
     order = F.struct(F.col("readAt"), F.coalesce(F.size("bindings"), F.lit(-1)),
-                     F.coalesce(F.to_json("bindings"), F.lit("")))
+                     F.xxhash64("bindings"))
     return (policy_reads.groupBy("resourceName", "system")
             .agg(F.max_by(F.struct("readAt", "bindings"), order).alias("_w"))
             .select("resourceName", "system", F.col("_w.readAt").alias("readAt"),

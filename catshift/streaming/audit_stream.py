@@ -58,12 +58,19 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def _not_yet_stored(spark: SparkSession, rows: DataFrame, table: str) -> DataFrame:
-    """Rows whose (day, insertId) the table does not hold; only the batch's days are read."""
+    """Rows whose (day, insertId) the table does not hold.
+
+    Only the day partitions the batch touches are read: the batch's distinct days (a short
+    list of dates) become a partition filter, so the check never scans the whole history.
+    """
     stored = _read_or_none(spark, table)
     if stored is None:
         return rows
-    keys = rows.select("day", "insertId").distinct()
-    seen = stored.select("day", "insertId").join(keys, ["day", "insertId"], "left_semi")
+    days = [r["day"] for r in rows.select("day").distinct().collect()]
+    if not days:
+        return rows
+    seen = (stored.where(F.col("day").isin(days)).select("day", "insertId")
+            .join(rows.select("day", "insertId").distinct(), ["day", "insertId"], "left_semi"))
     return rows.join(seen, ["day", "insertId"], "left_anti")
 
 
