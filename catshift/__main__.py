@@ -1,7 +1,7 @@
 """Run one report against an export folder and write its result.
 
     python -m catshift <report> <tables_dir> <output_path> [--format parquet|json|csv]
-                       [--master local[8]] [--param name=value ...]
+                       [--master local[8]] [--param name=value ...] [--replace]
 
 ``--param`` passes keyword parameters such as ``as_of=2026-12-31`` or
 ``scope_text=organizations/123``; dates are given as YYYY-MM-DD.
@@ -36,6 +36,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     parser.add_argument("--master", default=None)
     parser.add_argument("--param", action="append", default=[])
+    parser.add_argument("--replace", action="store_true",
+                        help="replace an existing output instead of failing")
     args = parser.parse_args(argv)
     report = getattr(queries, args.report, None)
     if report is None or args.report.startswith("_"):
@@ -43,7 +45,8 @@ def main(argv: list[str] | None = None) -> None:
     params = dict(p.split("=", 1) for p in args.param)
     spark = build_session(master=args.master)
     df = report(spark, args.tables_dir, **{k: _value(v) for k, v in params.items()})
-    df.write.mode("overwrite").format(args.format).save(args.output_path)
+    mode = "overwrite" if args.replace else "errorifexists"
+    df.write.mode(mode).format(args.format).save(args.output_path)
 
 
 if __name__ == "__main__":

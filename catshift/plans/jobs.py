@@ -39,7 +39,8 @@ def discover_projects(ctx: MigrationContext, out_dir: str,
         ctx.table("service_assets"), ctx.table("project_parents"), ctx.table("folder_tree"),
         run_date)
     written = sinks.write_snapshot(projects, _path(out_dir, "projects"))
-    rejects.write.mode("overwrite").parquet(_path(out_dir, f"projects_rejects/{run_date}"))
+    sinks.write_snapshot(rejects.withColumn("runDate", F.lit(run_date)),
+                         _path(out_dir, "projects_rejects"), "runDate")
     return written.where(F.col("createdAt") == F.lit(run_date)), rejects
 
 
@@ -59,7 +60,8 @@ def discover_catalog_resources(ctx: MigrationContext, out_dir: str,
         "managingSystem", "isPubliclyReadable", "createdAt")
     sinks.write_snapshot(groups, _path(out_dir, "entry_groups_table"))
     sinks.write_snapshot(templates, _path(out_dir, "tag_templates_table"))
-    rejects.write.mode("overwrite").parquet(_path(out_dir, f"resource_rejects/{search_date}"))
+    sinks.write_snapshot(rejects.withColumn("runDate", F.lit(search_date)),
+                         _path(out_dir, "resource_rejects"), "runDate")
     return rows, rejects
 
 
@@ -124,7 +126,7 @@ def fetch_policies(ctx: MigrationContext, out_dir: str, scope_text: str, kinds=K
     collected = policies.collect_policies(plan, ctx.stored_policies)
     stored = policies.upsert_policies(ctx.stored_policies, collected)
     sinks.write_version(stored, _path(out_dir, "iam_policies"), 1)
-    rejects.write.mode("overwrite").parquet(_path(out_dir, "policy_plan_rejects"))
+    rejects.write.mode("errorifexists").parquet(_path(out_dir, "policy_plan_rejects"))
     return collected
 
 
@@ -212,7 +214,8 @@ def _apply(ctx: MigrationContext, out_dir: str, stage: str, plan: DataFrame, app
         (kept.withColumn("stage", F.lit(stage)).withColumn("runAt", F.current_timestamp())
          .withColumn("runId", F.lit(run_id))
          .write.mode("append").partitionBy("runId").parquet(ledger))
-        nxt.write.mode("overwrite").parquet(_path(out_dir, f"next_catalog/{stage.lower()}"))
+        nxt.write.mode("errorifexists").parquet(
+            _path(out_dir, f"next_catalog/{stage.lower()}/{run_id}"))
     finally:
         kept.unpersist()
     return (ctx.spark.read.parquet(ledger).where(F.col("runId") == F.lit(run_id))
@@ -256,8 +259,9 @@ def outcomes_by_stage(ctx: MigrationContext, scope_text: str, plan_date=None,
 def validate_work_items(ctx: MigrationContext, out_dir: str) -> DataFrame:
     """Write valid items and rejects separately; together they equal the input."""
     checked = work_items.validate_work_items(ctx.table("task_messages")).persist()
-    checked.where(F.col("valid")).write.mode("overwrite").parquet(_path(out_dir, "valid"))
-    checked.where(~F.col("valid")).write.mode("overwrite").parquet(_path(out_dir, "rejects"))
+    checked.where(F.col("valid")).write.mode("errorifexists").parquet(_path(out_dir, "valid"))
+    checked.where(~F.col("valid")).write.mode("errorifexists").parquet(
+        _path(out_dir, "rejects"))
     return checked.select("messageId", "attempt", "queue", "valid", "reason")
 
 

@@ -26,7 +26,7 @@ def write_snapshot(df: DataFrame, path: str, date_col: str = "createdAt") -> Dat
     """Replace the date partitions present in ``df``; other dates stay untouched."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(date_col).parquet(path))
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def required_nulls(df: DataFrame, required: list[str]) -> DataFrame:
@@ -70,12 +70,15 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def write_version(df: DataFrame, folder: str, version: int) -> DataFrame:
-    """Write ``df`` as version ``version`` of a versioned table and return it read back."""
+    """Write ``df`` as version ``version`` of a versioned table and return it read back.
+
+    A version is written once; writing an existing version is an error, never a replacement.
+    """
     path = f"{folder.rstrip('/')}/version={version}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
 def write_json_lines(df: DataFrame, column: str, path: str) -> None:
-    """One JSON work item per line, as a text file set."""
-    df.select(F.col(column).alias("value")).write.mode("overwrite").text(path)
+    """One JSON work item per line, as a new text file set (an existing path is an error)."""
+    df.select(F.col(column).alias("value")).write.mode("errorifexists").text(path)
