@@ -76,7 +76,7 @@ def merge_projects(rows: DataFrame) -> DataFrame:
 # close it at a root (OK), at an id the tree lacks (DANGLING) or at a revisit (CYCLE, whose
 # cause is the least id on the cycle).
 _WALK_SQL = """
-WITH RECURSIVE walk(start, path, ids, cur, status, cause) AS (
+WITH RECURSIVE walk(start, path, ids, cur, status, cause) MAX RECURSION LEVEL 10000 AS (
   SELECT nodeId, array(named_struct('type', nodeType, 'id', nodeId)), array(nodeId), parentId,
          CASE WHEN parentId IS NULL THEN 'OK' END, CAST(NULL AS STRING)
   FROM {nodes}
@@ -117,6 +117,10 @@ def walk_folder_tree(folder_tree: DataFrame) -> DataFrame:
 
     The walk is a recursive common table expression: Spark iterates it level by level inside
     one query, so the depth is found at run time and a cycle ends its walk at the revisit.  A
+    walk visits each node at most once, so the level cap of 10,000 only stops chains deeper than
+    any real hierarchy; the rows it produces (one per node and level) count against
+    ``spark.sql.cteRecursionRowLimit``, which a tree of more than about 100,000 folders needs
+    raised.  A
     folder tree is small next to the tables that join it, and its walk is kept in memory for
     the session; Spark recomputes it from its files if an executor holding it is lost.
     """

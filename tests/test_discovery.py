@@ -148,3 +148,17 @@ def test_search_slices_six_per_project(spark):
     assert sum(v for (p, *_), v in counts.items() if p == "p1") == 2
     item = plan.where(F.col("resourceType") == "entry_group").first()["workItem"]
     assert '"next_page_token":null' in item and "is_public" not in item
+
+
+def test_deep_chain_resolves_past_the_default_recursion_limit(spark):
+    depth = 110
+    rows = [("1000", "organization", None, None, "root")]
+    rows += [(str(2000 + i), "folder", "folder" if i else "organization",
+              str(2000 + i - 1) if i else "1000", f"level {i}") for i in range(depth)]
+    deep = spark.createDataFrame(rows, TREE)
+    parents = spark.createDataFrame([("leaf", "project", "folder", str(2000 + depth - 1))],
+                                    PARENTS)
+    got = discovery.resolve_ancestry(parents, deep).first()
+    assert got["status"] == "OK"
+    assert len(got["ancestry"]) == depth + 1
+    assert got["ancestry"][-1]["type"] == "ORGANIZATION"
