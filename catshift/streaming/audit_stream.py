@@ -10,7 +10,8 @@ Landing works one micro-batch at a time through ``foreachBatch``:
 * a replayed batch (after a crash between the write and the checkpoint commit) finds its rows
   already landed and writes nothing, so a restart neither loses nor repeats rows.
 
-The interaction summary is additive, so each batch writes a new summary version equal to the
+The interactions stream checks its interactions table the same way.  The summary is
+additive, so each batch writes a new summary version equal to the
 previous version plus the batch's own summary.  A version is written once per batch id and then
 kept, which makes the summary exactly equal to a batch summary over the same entries, whatever
 the triggers, restarts or arrival order.
@@ -123,15 +124,16 @@ def _marker(folder: str, batch_id: int) -> str:
 
 def update_interactions(batch: DataFrame, batch_id: int, folder: str,
                         audit_filter: AuditFilter = DEFAULT_FILTER) -> None:
-    """Apply one micro-batch: summary version first (once), then interactions, then entries.
+    """Apply one micro-batch: the summary version first (once), then the new interactions.
 
     The order makes every replay safe: a kept summary version is never recomputed, and the
-    interactions and landed tables each skip rows they already hold.
+    interactions table skips entries it already holds.  An entry without checks adds no
+    interaction and nothing to the summary, so the interactions table alone is enough to
+    recognise repeated deliveries.
     """
     spark = batch.sparkSession
-    landed_table = f"{folder.rstrip('/')}/landed"
     interactions_table = f"{folder.rstrip('/')}/interactions"
-    kept = ingest_audit_log(batch, audit_filter).select(*LANDED_COLUMNS).persist()
+    kept = ingest_audit_log(batch, audit_filter).select(*LANDED_COLUMNS)
     new_interactions = _not_yet_stored(spark, interactions_with_time(kept), interactions_table)
     new_interactions = new_interactions.select(*INTERACTION_COLUMNS).persist()
     try:
@@ -143,10 +145,8 @@ def update_interactions(batch: DataFrame, batch_id: int, folder: str,
              .option("partitionOverwriteMode", "dynamic")
              .parquet(_summary_versions(folder)))
         _append(new_interactions, interactions_table)
-        _append(_not_yet_stored(spark, kept, landed_table), landed_table)
     finally:
         new_interactions.unpersist()
-        kept.unpersist()
 
 
 def maintain_interactions(spark: SparkSession, raw_folder: str, folder: str,
@@ -155,8 +155,8 @@ def maintain_interactions(spark: SparkSession, raw_folder: str, folder: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Process newly arrived raw audit files only, and return the current summary.
 
-    ``folder`` holds the checkpoint, the landed entries, the interactions table and the summary
-    versions; rerunning with the same folder resumes where the last run stopped.
+    ``folder`` holds the checkpoint, the interactions table and the summary versions;
+    rerunning with the same folder resumes where the last run stopped.
     """
     stream = raw_audit_stream(spark, raw_folder, file_glob, max_files_per_trigger)
     query = (stream.writeStream
