@@ -40,3 +40,11 @@ def test_search_export_filter_is_pushed(spark):
 def test_no_python_evaluation(spark, name):
     text = plan_text(getattr(queries, name)(spark, data_dir("sf0.001")))
     assert "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+@pytest.mark.parametrize("name", ["resource_interactions_summary", "policy_members",
+                                  "daily_principal_activity", "resource_usage"])
+def test_aggregations_combine_before_the_shuffle(spark, name):
+    # A principal or resource holding a third of all rows must be combined map-side.
+    text = plan_text(getattr(queries, name)(spark, data_dir("sf0.001")))
+    assert "partial_" in text
