@@ -124,6 +124,9 @@ def fetch_policies(ctx: MigrationContext, out_dir: str, scope_text: str, kinds=K
     """Collect the planned policies and write the next version of the stored policies."""
     plan, rejects = policy_plan(ctx, scope_text, kinds, systems, as_of)
     collected = policies.collect_policies(plan, ctx.stored_policies)
+    fetched = _path(out_dir, "fetched_policies")
+    collected.write.mode("errorifexists").parquet(fetched)
+    collected = ctx.spark.read.schema(collected.schema).parquet(fetched)
     stored = policies.upsert_policies(ctx.stored_policies, collected)
     sinks.write_version(stored, _path(out_dir, "iam_policies"), 1)
     rejects.write.mode("errorifexists").parquet(_path(out_dir, "policy_plan_rejects"))
