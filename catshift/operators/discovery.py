@@ -121,18 +121,21 @@ def walk_folder_tree(folder_tree: DataFrame) -> DataFrame:
     any real hierarchy; the rows it produces (one per node and level) count against
     ``spark.sql.cteRecursionRowLimit``, which a tree of more than about 100,000 folders needs
     raised.  A
-    folder tree is small next to the tables that join it, and its walk is kept in memory for
-    the session; Spark recomputes it from its files if an executor holding it is lost.
+    folder tree is small next to the tables that join it, and the walk of a tree read from files
+    is kept in memory for the session; Spark recomputes it from its files if an executor holding
+    it is lost.  A tree built in memory is walked afresh each time.
     """
     spark = folder_tree.sparkSession
-    key = (spark.sparkContext.applicationId, tuple(sorted(folder_tree.inputFiles())))
-    cached = RESOLVED_TREES.get(key)
-    if cached is not None:
-        return cached
     nodes = folder_tree.select("nodeId", "nodeType", "parentId").dropDuplicates(["nodeId"])
-    walk = spark.sql(_WALK_SQL, nodes=nodes).persist()
-    RESOLVED_TREES[key] = walk
-    return walk
+    files = tuple(sorted(folder_tree.inputFiles()))
+    if not files:
+        return spark.sql(_WALK_SQL, nodes=nodes)
+    key = (spark.sparkContext.applicationId, files)
+    cached = RESOLVED_TREES.get(key)
+    if cached is None:
+        cached = spark.sql(_WALK_SQL, nodes=nodes).persist()
+        RESOLVED_TREES[key] = cached
+    return cached
 
 
 def hierarchy_cycles(folder_tree: DataFrame) -> DataFrame:

@@ -71,6 +71,8 @@ class MigrationContext:
         persisted (memory, spilling to disk) and Spark recomputes lost blocks from its files.
         """
         files = tuple(tuple(sorted(self.table(t).inputFiles())) for t in tables)
+        if not all(files):
+            return build()
         key = (self.spark.sparkContext.applicationId, what, files, self.period,
                self.audit_filter)
         shared = _SHARED.get(key)
