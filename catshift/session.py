@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,16 +34,14 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the shared checkpoint folder for one run's outputs.
+    """A fresh folder that the whole cluster shares, for one run's outputs.
 
-    The folder is never reused, so reruns never read and overwrite the same path.  Only a
-    local-mode session without a checkpoint folder gets a temporary one of its own.
+    It lies under ``spark.checkpoint.dir``.  A session without that setting uses the warehouse
+    folder, which driver and executors share as well.  The folder is never reused, so reruns
+    never read and overwrite the same path.
     """
     base = checkpoint_dir(spark)
     if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        base = tempfile.mkdtemp(prefix="catshift-")
+        base = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
         spark.sparkContext.setCheckpointDir(base)
     return f"{base.rstrip('/')}/catshift-{purpose}-{uuid.uuid4().hex[:12]}"
-
