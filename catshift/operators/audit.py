@@ -95,7 +95,7 @@ def daily_principal_activity(landed: DataFrame) -> DataFrame:
     rows = landed.select(
         "day", principal_of(payload["authenticationInfo"]).alias("principal"),
         payload["resourceName"].alias("resourceName"),
-        F.coalesce(F.size(payload["authorizationInfo"]), F.lit(0)).alias("_checks"))
+        F.coalesce(F.array_size(payload["authorizationInfo"]), F.lit(0)).alias("_checks"))
     return (rows.where(F.col("principal").isNotNull())
             .groupBy("day", "principal")
             .agg(F.count("*").alias("entries"), F.sum("_checks").cast("bigint").alias("checks"),
@@ -108,7 +108,7 @@ def method_usage_by_type(landed: DataFrame) -> DataFrame:
     rows = landed.select(
         payload["methodName"].alias("methodName"),
         principal_of(payload["authenticationInfo"]).alias("principal"),
-        F.coalesce(F.size(payload["authorizationInfo"]), F.lit(0)).alias("_checks"))
+        F.coalesce(F.array_size(payload["authorizationInfo"]), F.lit(0)).alias("_checks"))
     return (rows.groupBy("methodName")
             .agg(F.count("*").alias("entries"), F.sum("_checks").cast("bigint").alias("checks"),
                  F.count_distinct("principal").alias("principals"))
@@ -249,7 +249,10 @@ def unknown_resource_calls(interactions: DataFrame, snapshots: DataFrame) -> Dat
     """Checks on names that roll up to no catalog resource of any snapshot date."""
     per_name = attributed(calls_by_name(interactions, "principal"))
     known = snapshots.select(F.col("resourceName").alias("parentName")).distinct()
-    unknown = per_name.join(known, "parentName", "left_anti")
+    # Names without a parent are unknown as they are; joined, they would all share one null key.
+    rooted = F.col("parentName").isNotNull()
+    unknown = (per_name.where(rooted).join(known, "parentName", "left_anti")
+               .unionByName(per_name.where(~rooted)))
     return unknown.groupBy("resourceName").agg(
         F.sum("_checks").cast("bigint").alias("checks"),
         F.count("principal").alias("principals"))

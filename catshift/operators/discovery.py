@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from catshift import ENTRY_GROUP, SOURCE_SYSTEM, TAG_TEMPLATE, TARGET_SYSTEM
 from catshift.functions.names import parse_name, source_name
+from catshift.sources.sinks import materialize
 
 SERVICE_ASSET_TYPE = "serviceusage.apis.example/Service"
 SOURCE_API = "datacatalog.apis.example"
@@ -72,41 +73,6 @@ def merge_projects(rows: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------------------ folder walk
 
-# One walk step per recursion level: follow the parent pointer of every walk still open, and
-# close it at a root (OK), at an id the tree lacks (DANGLING) or at a revisit (CYCLE, whose
-# cause is the least id on the cycle).
-_WALK_SQL = """
-WITH RECURSIVE walk(start, path, ids, cur, status, cause) MAX RECURSION LEVEL 10000 AS (
-  SELECT nodeId, array(named_struct('type', nodeType, 'id', nodeId)), array(nodeId), parentId,
-         CASE WHEN parentId IS NULL THEN 'OK' END, CAST(NULL AS STRING)
-  FROM {nodes}
-  UNION ALL
-  SELECT w.start,
-         CASE WHEN NOT array_contains(w.ids, w.cur) AND n.nodeId IS NOT NULL
-              THEN array_append(w.path, named_struct('type', n.nodeType, 'id', n.nodeId))
-              ELSE w.path END,
-         CASE WHEN NOT array_contains(w.ids, w.cur) AND n.nodeId IS NOT NULL
-              THEN array_append(w.ids, n.nodeId) ELSE w.ids END,
-         CASE WHEN NOT array_contains(w.ids, w.cur) AND n.nodeId IS NOT NULL
-              THEN n.parentId ELSE w.cur END,
-         CASE WHEN array_contains(w.ids, w.cur) THEN 'CYCLE'
-              WHEN n.nodeId IS NULL THEN 'DANGLING'
-              WHEN n.parentId IS NULL THEN 'OK' END,
-         CASE WHEN array_contains(w.ids, w.cur)
-              THEN array_min(slice(w.ids, array_position(w.ids, w.cur),
-                                   size(w.ids) - array_position(w.ids, w.cur) + 1))
-              WHEN n.nodeId IS NULL THEN w.cur END
-  FROM walk w LEFT JOIN {nodes} n ON w.cur = n.nodeId
-  WHERE w.status IS NULL
-)
-SELECT start, path, status, cause FROM walk WHERE status IS NOT NULL
-"""
-
-# Resolved folder trees of this session, by the files they were read from.  Exports are
-# written once, so a tree read from the same files resolves the same way.
-RESOLVED_TREES: dict[tuple, DataFrame] = {}
-
-
 def walk_folder_tree(folder_tree: DataFrame) -> DataFrame:
     """Follow parent pointers from every node of the folder tree.
 
@@ -115,27 +81,35 @@ def walk_folder_tree(folder_tree: DataFrame) -> DataFrame:
     a node with a null parent), ``DANGLING`` (reached an id the tree lacks, given as ``cause``)
     or ``CYCLE`` (revisited a node; ``cause`` is the least id of the cycle, as a string).
 
-    The walk is a recursive common table expression: Spark iterates it level by level inside
-    one query, so the depth is found at run time and a cycle ends its walk at the revisit.  A
-    walk visits each node at most once, so the level cap of 10,000 only stops chains deeper than
-    any real hierarchy; the rows it produces (one per node and level) count against
-    ``spark.sql.cteRecursionRowLimit``, which a tree of more than about 100,000 folders needs
-    raised.  A
-    folder tree is small next to the tables that join it, and the walk of a tree read from files
-    is kept in memory for the session; Spark recomputes it from its files if an executor holding
-    it is lost.  A tree built in memory is walked afresh each time.
+    Each round joins every open walk to the walk of the node it stands at, which doubles its
+    length, so a chain of n folders takes log2(n) rounds whatever the size of the tree.  Rounds
+    are stored; only the number of open walks reaches the driver.
     """
-    spark = folder_tree.sparkSession
-    nodes = folder_tree.select("nodeId", "nodeType", "parentId").dropDuplicates(["nodeId"])
-    files = tuple(sorted(folder_tree.inputFiles()))
-    if not files:
-        return spark.sql(_WALK_SQL, nodes=nodes)
-    key = (spark.sparkContext.applicationId, files)
-    cached = RESOLVED_TREES.get(key)
-    if cached is None:
-        cached = spark.sql(_WALK_SQL, nodes=nodes).persist()
-        RESOLVED_TREES[key] = cached
-    return cached
+    walks = materialize(
+        folder_tree.dropDuplicates(["nodeId"]).select(
+            F.col("nodeId").alias("start"),
+            F.array(F.struct(F.col("nodeType").alias("type"), F.col("nodeId").alias("id"))).alias("path"),
+            F.col("parentId").alias("at"), F.lit(None).cast("string").alias("missing")), "folder-walk")
+    while walks.where(F.col("at").isNotNull()).limit(1).count():
+        onward = walks.select(F.col("start").alias("at"), F.col("path").alias("_path"),
+                              F.col("at").alias("_at"), F.col("missing").alias("_missing"))
+        opened = walks.where(F.col("at").isNotNull()).join(onward, "at", "left")
+        path = F.when(F.col("_path").isNull(), F.col("path")).otherwise(F.concat("path", "_path"))
+        revisits = F.size(F.array_distinct(path["id"])) < F.size(path)
+        moved = opened.select(
+            "start", path.alias("path"),
+            F.when(~revisits, F.col("_at")).alias("at"),
+            F.when(F.col("_path").isNull(), F.col("at")).otherwise(F.col("_missing")).alias("missing"))
+        walks = materialize(walks.where(F.col("at").isNull()).unionByName(moved), "folder-walk")
+
+    ids = F.col("path")["id"]
+    visited = F.size(F.array_distinct(ids))
+    cycle = F.slice(ids, F.array_position(ids, F.get(ids, visited)).cast("int"), visited)
+    return walks.select(
+        "start", F.slice("path", 1, visited).alias("path"),
+        F.when(visited < F.size("path"), F.lit("CYCLE"))
+        .when(F.col("missing").isNotNull(), F.lit("DANGLING")).otherwise(F.lit("OK")).alias("status"),
+        F.when(visited < F.size("path"), F.array_min(cycle)).otherwise(F.col("missing")).alias("cause"))
 
 
 def hierarchy_cycles(folder_tree: DataFrame) -> DataFrame:

@@ -67,24 +67,26 @@ def policy_read_plan(groups: DataFrame | None, templates: DataFrame | None,
 
 
 def collect_policies(plan: DataFrame, stored: DataFrame) -> DataFrame:
-    """The policy of every planned read: ``resourceName, system, bindings``.
+    """The policy of every planned read: ``resourceName, system, bindings, readAt``.
 
     One row per distinct (resourceName, system); bindings are ``[]`` when there is no read or
     the latest read stored none.
     """
     keys = plan.select("resourceName", "system").distinct()
-    joined = keys.join(stored.select("resourceName", "system", "bindings"),
+    joined = keys.join(stored.select("resourceName", "system", "bindings", "readAt"),
                        ["resourceName", "system"], "left")
     return joined.select("resourceName", "system",
                          F.coalesce(F.col("bindings"), F.array().cast(BINDINGS_TYPE))
-                         .alias("bindings"))
+                         .alias("bindings"), "readAt")
 
 
-def upsert_policies(stored: DataFrame | None, fresh: DataFrame,
-                    read_at: Column | None = None) -> DataFrame:
-    """The next version of the stored policies: fresh reads replace older rows by key."""
-    read_at = read_at if read_at is not None else F.current_timestamp()
-    new = fresh.select("resourceName", "system", read_at.alias("readAt"), "bindings")
+def upsert_policies(stored: DataFrame | None, fresh: DataFrame) -> DataFrame:
+    """The next version of the stored policies: of each key the newest read stays.
+
+    A planned read that found nothing has no time of its own and counts as read now.
+    """
+    new = fresh.select("resourceName", "system",
+                       F.coalesce("readAt", F.current_timestamp()).alias("readAt"), "bindings")
     if stored is None:
         return latest_policies(new)
     return latest_policies(stored.select("resourceName", "system", "readAt", "bindings")
@@ -117,8 +119,11 @@ def iam_policies_comparison(resources: DataFrame, stored: DataFrame) -> DataFram
         F.col("resourceName").alias("_sname"), F.col("bindings").alias("dataCatalogBindings"))
     target = stored.where(F.col("system") == F.lit(TARGET_SYSTEM)).select(
         F.col("resourceName").alias("_tname"), F.col("bindings").alias("dataplexBindings"))
-    joined = (resources.join(source, resources["resourceName"] == source["_sname"], "left")
-              .join(target, resources["dataplexResourceName"] == target["_tname"], "left"))
+    # Unmapped resources share a null target name; they skip the join instead of meeting in it.
+    joined = resources.join(source, resources["resourceName"] == source["_sname"], "left")
+    mapped = F.col("dataplexResourceName").isNotNull()
+    joined = (joined.where(mapped).join(target, F.col("dataplexResourceName") == F.col("_tname"), "left")
+              .unionByName(joined.where(~mapped), allowMissingColumns=True))
     return joined.select("resourceType", "resourceName", "dataplexResourceName",
                          "dataCatalogBindings", "dataplexBindings")
 

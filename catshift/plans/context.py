@@ -2,8 +2,7 @@
 
 ``MigrationContext`` is the unit a job works on: the export's input tables plus the discovered
 projects, the dated catalog snapshots, both catalog views, the stored policies and the landed
-audit entries.  Each is built once per context; the discovered projects, the snapshots and the
-landed audit entries are also shared by all reports of a session that read the same export.
+audit entries.  Nothing outlives the context, so a replaced export is seen by the next one.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from catshift.functions.audit import AuditFilter
 from catshift.operators import audit, discovery, names, policies
 from catshift.operators.scope import Scope, projects_in_scope
+from catshift.sources.sinks import materialize
 from catshift.sources.tables import Export
 
 
@@ -37,70 +37,51 @@ class Period:
 
 DEFAULT_PERIOD = Period()
 
-_SHARED: dict[tuple, DataFrame] = {}
-
-
-def release_shared(spark: SparkSession) -> int:
-    """Unpersist the conformed tables this session shares (for example after an export is
-    replaced by a newer one); returns how many were released."""
-    app = spark.sparkContext.applicationId
-    released = 0
-    for shared in (_SHARED, discovery.RESOLVED_TREES):
-        for key in [k for k in shared if k[0] == app]:
-            shared.pop(key).unpersist()
-            released += 1
-    return released
-
-
 class MigrationContext:
     def __init__(self, spark: SparkSession, tables_dir: str, period: Period = DEFAULT_PERIOD,
-                 audit_filter: AuditFilter = audit.DEFAULT_FILTER):
+                 audit_filter: AuditFilter = audit.DEFAULT_FILTER,
+                 landed_table: str | None = None):
         self.spark = spark
         self.export = Export(spark, tables_dir)
         self.period = period
         self.audit_filter = audit_filter
+        self.landed_table = landed_table
 
     def table(self, name: str) -> DataFrame:
         return self.export.table(name)
 
     # discovery -------------------------------------------------------------------------
-    def _shared(self, what: str, tables: tuple[str, ...], build) -> DataFrame:
-        """A conformed table shared by the reports of this session, built once per input.
-
-        Export folders are written once, so the same input files give the same table; it is
-        persisted (memory, spilling to disk) and Spark recomputes lost blocks from its files.
-        """
-        files = tuple(tuple(sorted(self.table(t).inputFiles())) for t in tables)
-        if not all(files):
-            return build()
-        key = (self.spark.sparkContext.applicationId, what, files, self.period,
-               self.audit_filter)
-        shared = _SHARED.get(key)
-        if shared is None:
-            shared = build().persist()
-            _SHARED[key] = shared
-        return shared
-
     @cached_property
     def projects(self) -> DataFrame:
-        """The discovered projects snapshot of ``run_date``."""
-        return self._shared(
-            "projects", ("service_assets", "project_parents", "folder_tree"),
-            lambda: discovery.discover_projects(self.table("service_assets"),
-                                                self.table("project_parents"),
-                                                self.table("folder_tree"),
-                                                self.period.run_date)[0])
+        """The discovered projects snapshot of ``run_date``, stored once for this context."""
+        return materialize(
+            discovery.discover_projects(self.table("service_assets"), self.table("project_parents"),
+                                        self.table("folder_tree"), self.period.run_date)[0],
+            "projects")
 
     @cached_property
     def snapshots(self) -> DataFrame:
         """Catalog snapshot rows of every search date, future-dated exports included."""
-        return self._shared(
-            "snapshots", ("source_catalog", "service_assets", "project_parents", "folder_tree"),
-            lambda: discovery.catalog_resources(self.table("source_catalog"), self.projects)[0])
+        return discovery.catalog_resources(self.table("source_catalog"), self.projects)[0]
+
+    def snapshot_on(self, date: dt.date | str) -> DataFrame:
+        """Snapshot rows of one search date; only that date is read in full."""
+        return discovery.catalog_resources(self.table("source_catalog"), self.projects, date)[0]
 
     def current(self, as_of: dt.date | str | None = None) -> DataFrame:
-        """Snapshot rows at each kind's latest date on or before ``as_of``."""
-        return discovery.latest_on_or_before(self.snapshots, as_of or self.period.as_of)
+        """Snapshot rows at each kind's latest date on or before ``as_of``.
+
+        A first scan of names and dates alone finds the dates, which then limit the second.
+        """
+        as_of = F.lit(str(as_of or self.period.as_of)).cast("date")
+        latest = (self.snapshots.where(F.col("createdAt") <= as_of)
+                  .groupBy("resourceType").agg(F.max("createdAt").alias("date")).collect())
+        wanted = F.lit(False)
+        for row in latest:
+            wanted |= (F.col("resourceType") == row["resourceType"]) & (F.col("createdAt") == row["date"])
+        dates = [row["date"] for row in latest]
+        exports = self.table("source_catalog").where(F.col("searchDate").isin(dates))
+        return discovery.catalog_resources(exports, self.projects)[0].where(wanted)
 
     # views ------------------------------------------------------------------------------
     @cached_property
@@ -124,10 +105,14 @@ class MigrationContext:
     # audit ------------------------------------------------------------------------------
     @cached_property
     def landed(self) -> DataFrame:
-        """Kept audit entries, one per insertId: the input of every audit report."""
-        return self._shared(
-            "landed", ("raw_audit_log",),
-            lambda: audit.ingest_audit_log(self.table("raw_audit_log"), self.audit_filter))
+        """Kept audit entries, one per insertId: the input of every audit report.
+
+        They come from ``landed_table``, which the landing stream or a backfill keeps, or else
+        straight from the raw log.
+        """
+        if self.landed_table:
+            return self.spark.read.parquet(self.landed_table)
+        return audit.ingest_audit_log(self.table("raw_audit_log"), self.audit_filter)
 
     @cached_property
     def interactions(self) -> DataFrame:

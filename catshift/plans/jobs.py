@@ -38,10 +38,10 @@ def discover_projects(ctx: MigrationContext, out_dir: str,
     projects, rejects = discovery.discover_projects(
         ctx.table("service_assets"), ctx.table("project_parents"), ctx.table("folder_tree"),
         run_date)
-    written = sinks.write_snapshot(projects, _path(out_dir, "projects"))
-    sinks.write_snapshot(rejects.withColumn("runDate", F.lit(run_date)),
-                         _path(out_dir, "projects_rejects"), "runDate")
-    return written.where(F.col("createdAt") == F.lit(run_date)), rejects
+    written = sinks.write_snapshot(projects, _path(out_dir, "projects"), run_date)
+    rejects = sinks.write_snapshot(rejects.withColumn("runDate", F.lit(str(run_date)).cast("date")),
+                                   _path(out_dir, "projects_rejects"), run_date, "runDate")
+    return written, rejects
 
 
 def discover_catalog_resources(ctx: MigrationContext, out_dir: str,
@@ -51,17 +51,17 @@ def discover_catalog_resources(ctx: MigrationContext, out_dir: str,
     search_date = search_date or ctx.period.run_date
     rows, rejects = discovery.catalog_resources(ctx.table("source_catalog"), ctx.projects,
                                                 search_date)
-    rows = rows.persist()
+    rows = sinks.materialize(rows, "search-export")
     groups = rows.where(F.col("resourceType") == F.lit(ENTRY_GROUP)).select(
         "resourceName", "projectId", "location", F.col("resourceId").alias("entryGroupId"),
         "managingSystem", "createdAt")
     templates = rows.where(F.col("resourceType") == F.lit(TAG_TEMPLATE)).select(
         "resourceName", "projectId", "location", F.col("resourceId").alias("tagTemplateId"),
         "managingSystem", "isPubliclyReadable", "createdAt")
-    sinks.write_snapshot(groups, _path(out_dir, "entry_groups_table"))
-    sinks.write_snapshot(templates, _path(out_dir, "tag_templates_table"))
-    sinks.write_snapshot(rejects.withColumn("runDate", F.lit(search_date)),
-                         _path(out_dir, "resource_rejects"), "runDate")
+    sinks.write_snapshot(groups, _path(out_dir, "entry_groups_table"), search_date)
+    sinks.write_snapshot(templates, _path(out_dir, "tag_templates_table"), search_date)
+    rejects = sinks.write_snapshot(rejects.withColumn("runDate", F.lit(str(search_date)).cast("date")),
+                                   _path(out_dir, "resource_rejects"), search_date, "runDate")
     return rows, rejects
 
 
@@ -69,8 +69,8 @@ def plan_resource_searches(ctx: MigrationContext, out_dir: str,
                            search_date: dt.date | None = None) -> DataFrame:
     """The six search work items per project, also written as JSON lines."""
     search_date = search_date or ctx.period.run_date
-    resources = ctx.snapshots.where(F.col("createdAt") == F.lit(search_date))
-    plan = discovery.snapshot_slices(ctx.projects, resources, search_date)
+    plan = sinks.materialize(
+        discovery.snapshot_slices(ctx.projects, ctx.snapshot_on(search_date), search_date), "searches")
     sinks.write_json_lines(plan, "workItem", _path(out_dir, f"search_work_items/{search_date}"))
     return plan
 
@@ -121,21 +121,22 @@ def policy_plan(ctx: MigrationContext, scope_text: str, kinds=KINDS, systems=SYS
 
 def fetch_policies(ctx: MigrationContext, out_dir: str, scope_text: str, kinds=KINDS,
                    systems=SYSTEMS, as_of: dt.date | None = None) -> DataFrame:
-    """Collect the planned policies and write the next version of the stored policies."""
+    """Collect the planned policies and write the next version of the stored policies.
+
+    The table keeps what earlier runs fetched for other scopes; of one resource and system the
+    newest read stays.
+    """
     plan, rejects = policy_plan(ctx, scope_text, kinds, systems, as_of)
-    collected = policies.collect_policies(plan, ctx.stored_policies)
-    fetched = _path(out_dir, "fetched_policies")
-    collected.write.mode("errorifexists").parquet(fetched)
-    collected = ctx.spark.read.schema(collected.schema).parquet(fetched)
-    stored = policies.upsert_policies(ctx.stored_policies, collected)
-    sinks.write_version(stored, _path(out_dir, "iam_policies"), 1)
-    rejects.write.mode("errorifexists").parquet(_path(out_dir, "policy_plan_rejects"))
-    return collected
+    collected = sinks.materialize(policies.collect_policies(plan, ctx.stored_policies), "fetched-policies")
+    table = _path(out_dir, "iam_policies")
+    sinks.write_version(policies.upsert_policies(sinks.read_version(ctx.spark, table), collected), table)
+    sinks.write_version(rejects, _path(out_dir, "policy_plan_rejects"))
+    return collected.drop("readAt")
 
 
 def write_latest_policies(ctx: MigrationContext, out_dir: str) -> DataFrame:
     """Write the stored policies as a new version (never an append)."""
-    return sinks.write_version(ctx.stored_policies, _path(out_dir, "iam_policies"), 1)
+    return sinks.write_version(ctx.stored_policies, _path(out_dir, "iam_policies"))
 
 
 # ------------------------------------------------------------------------------ reports
@@ -197,30 +198,30 @@ def publish_plan(ctx: MigrationContext, scope_text: str,
 
 
 def write_plan(plan: DataFrame, out_dir: str, name: str) -> DataFrame:
+    plan = sinks.materialize(plan, "work-list")
     sinks.write_json_lines(plan, "workItem", _path(out_dir, name))
     return plan
 
 
 def _apply(ctx: MigrationContext, out_dir: str, stage: str, plan: DataFrame, apply,
            as_of: dt.date | None) -> DataFrame:
-    """Apply a plan against the current catalog; append outcomes and write the next state.
+    """Apply a plan against the newest catalog state; append outcomes and write the next state.
 
-    Outcomes are computed once and kept for both writes; the result is read back from the
-    outcome ledger, tagged with this run's id.
+    The state in ``out_dir`` is what earlier stages and runs left there; before the first one it
+    is the export's current snapshot.  So a second run finds its work done.  The result is read
+    back from the outcome ledger, tagged with this run's id.
     """
-    catalog = ctx.current(as_of or ctx.period.as_of)
-    nxt, outcomes = apply(plan, catalog)
+    state = _path(out_dir, "catalog_state")
+    catalog = sinks.read_version(ctx.spark, state)
+    if catalog is None:
+        catalog = sinks.materialize(ctx.current(as_of or ctx.period.as_of), "catalog")
+    nxt, outcomes = apply(sinks.materialize(plan, "work-list"), catalog)
     run_id = uuid.uuid4().hex
     ledger = _path(out_dir, "outcomes")
-    kept = outcomes.persist()
-    try:
-        (kept.withColumn("stage", F.lit(stage)).withColumn("runAt", F.current_timestamp())
-         .withColumn("runId", F.lit(run_id))
-         .write.mode("append").partitionBy("runId").parquet(ledger))
-        nxt.write.mode("errorifexists").parquet(
-            _path(out_dir, f"next_catalog/{stage.lower()}/{run_id}"))
-    finally:
-        kept.unpersist()
+    (outcomes.withColumn("stage", F.lit(stage)).withColumn("runAt", F.current_timestamp())
+     .withColumn("runId", F.lit(run_id))
+     .write.mode("append").partitionBy("runId").parquet(ledger))
+    sinks.write_version(nxt, state)
     return (ctx.spark.read.parquet(ledger).where(F.col("runId") == F.lit(run_id))
             .select(*migration.OUTCOME_COLUMNS))
 
@@ -243,17 +244,13 @@ def clean_up_resources(ctx: MigrationContext, out_dir: str, scope_text: str, kin
     return _apply(ctx, out_dir, "CLEANUP", plan, migration.apply_cleanup, as_of)
 
 
-def outcomes_by_stage(ctx: MigrationContext, scope_text: str, plan_date=None,
+def outcomes_by_stage(ctx: MigrationContext, out_dir: str, scope_text: str, plan_date=None,
                       as_of=None) -> dict[str, DataFrame]:
-    """The outcomes of a publish, transfer and clean-up run, without writing anything."""
-    catalog = ctx.current(as_of or ctx.period.as_of)
-    plan_date = plan_date or ctx.period.plan_date
+    """Run each stage on the export's catalog, in a folder of its own, and return its ledger."""
     return {
-        "PUBLISH": migration.apply_publish(publish_plan(ctx, scope_text, plan_date), catalog)[1],
-        "TRANSFER": migration.apply_transfer(transfer_plan(ctx, scope_text, KINDS, plan_date),
-                                             catalog)[1],
-        "CLEANUP": migration.apply_cleanup(cleanup_plan(ctx, scope_text, KINDS, plan_date),
-                                           catalog)[1],
+        "PUBLISH": publish_private_templates(ctx, _path(out_dir, "publish"), scope_text, plan_date, as_of),
+        "TRANSFER": transfer_resources(ctx, _path(out_dir, "transfer"), scope_text, KINDS, plan_date, as_of),
+        "CLEANUP": clean_up_resources(ctx, _path(out_dir, "cleanup"), scope_text, KINDS, plan_date, as_of),
     }
 
 
@@ -261,7 +258,7 @@ def outcomes_by_stage(ctx: MigrationContext, scope_text: str, plan_date=None,
 
 def validate_work_items(ctx: MigrationContext, out_dir: str) -> DataFrame:
     """Write valid items and rejects separately; together they equal the input."""
-    checked = work_items.validate_work_items(ctx.table("task_messages")).persist()
+    checked = sinks.materialize(work_items.validate_work_items(ctx.table("task_messages")), "checked-items")
     checked.where(F.col("valid")).write.mode("errorifexists").parquet(_path(out_dir, "valid"))
     checked.where(~F.col("valid")).write.mode("errorifexists").parquet(
         _path(out_dir, "rejects"))

@@ -9,16 +9,17 @@ checkpoint folder and return what they wrote or computed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from catshift.operators import (audit, capacity, discovery, migration, names, policies,
                                 readiness, scope, snapshots, work_items)
 from catshift.plans import jobs
 from catshift.plans.context import MigrationContext
 from catshift.session import work_folder
+from catshift.sources import sinks
+from catshift.sources.tables import table_path
 from catshift.streaming import audit_stream
 
-RAW_AUDIT_FILE = "raw_audit_log.parquet"
-
 
 def _ctx(spark: SparkSession, tables_dir: str) -> MigrationContext:
     return MigrationContext(spark, tables_dir)
@@ -48,7 +49,8 @@ def resource_interactions_summary(spark: SparkSession, tables_dir: str) -> DataF
 def maintain_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the raw audit log into the interactions table and return the summary."""
     folder = work_folder(spark, "interactions")
-    return audit_stream.maintain_interactions(spark, tables_dir, folder, RAW_AUDIT_FILE)
+    source, file = audit_stream.arrivals(spark, table_path(tables_dir, "raw_audit_log"))
+    return audit_stream.maintain_interactions(spark, source, folder, file)
 
 
 def daily_principal_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,8 +74,18 @@ def hourly_calls_stream(spark: SparkSession, tables_dir: str,
                         lateness: str = "6 hours") -> DataFrame:
     """Finalized hourly counts per resource type from the streaming monitor."""
     folder = work_folder(spark, "hourly")
-    return audit_stream.run_hourly_calls(spark, tables_dir, f"{folder}/hourly",
-                                         f"{folder}/checkpoint", RAW_AUDIT_FILE, lateness)
+    source, file = audit_stream.arrivals(spark, table_path(tables_dir, "raw_audit_log"))
+    return audit_stream.run_hourly_calls(spark, source, f"{folder}/hourly",
+                                         f"{folder}/checkpoint", file, lateness)
+
+
+def land_audit_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the raw audit log into a day-partitioned landed table and return that table."""
+    folder = work_folder(spark, "landing")
+    source, file = audit_stream.arrivals(spark, table_path(tables_dir, "raw_audit_log"))
+    audit_stream.ingest_audit_stream(spark, source, f"{folder}/landed", f"{folder}/checkpoint",
+                                     file).awaitTermination()
+    return spark.read.parquet(f"{folder}/landed")
 
 
 def approx_principals_per_resource(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,8 +194,9 @@ def match_tag_templates(spark: SparkSession, tables_dir: str, as_of=None) -> Dat
 def find_resource_names(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Match unmapped resources and append the new mappings to a mapping ledger."""
     ctx = _ctx(spark, tables_dir)
-    ledger = f"{work_folder(spark, 'mappings')}/name_mappings"
-    appended, _rejects = jobs.find_resource_names(ctx, ledger, as_of)
+    folder = work_folder(spark, "mappings")
+    appended, rejects = jobs.find_resource_names(ctx, f"{folder}/name_mappings", as_of)
+    sinks.write_version(rejects, f"{folder}/name_mapping_rejects")
     return appended.select("resourceType", "dataCatalogResourceName", "dataplexResourceName")
 
 
@@ -347,6 +360,12 @@ def iam_policies_comparison_as_of(spark: SparkSession, tables_dir: str,
     return policies.iam_policies_comparison(resources, ctx.stored_policies)
 
 
+def policy_diff_as_of(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Grants kept, lost and gained by the resources that are being migrated at as_of."""
+    diff = policies.policy_diff(iam_policies_comparison_as_of(spark, tables_dir, as_of))
+    return diff.where(F.col("role").isNotNull())
+
+
 def policy_members(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored policies flattened to one row per resource, system, role and member."""
     return policies.policy_members(_ctx(spark, tables_dir).stored_policies)
@@ -416,7 +435,8 @@ def summarize_outcomes(spark: SparkSession, tables_dir: str, scope_text=None, pl
     """Outcome counts of a publish, transfer and clean-up run."""
     ctx = _ctx(spark, tables_dir)
     return migration.summarize_outcomes(
-        jobs.outcomes_by_stage(ctx, _scope(ctx, scope_text), plan_date, as_of))
+        jobs.outcomes_by_stage(ctx, work_folder(spark, "outcomes"), _scope(ctx, scope_text), plan_date,
+                               as_of))
 
 
 # ----------------------------------------------------------------------------- readiness

@@ -7,6 +7,7 @@ tables are written as a new version, never over the one being read.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.errors import AnalysisException
 
+from catshift.session import work_folder
+
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     try:
@@ -22,13 +25,26 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def write_snapshot(df: DataFrame, path: str, date_col: str = "createdAt") -> DataFrame:
-    """Replace the date partitions present in ``df``; other dates stay untouched."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(date_col).parquet(path))
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a new folder that the cluster shares and reread it: later plans start
+    from stored rows, and a lost executor never reaches back further."""
+    path = work_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def write_snapshot(df: DataFrame, path: str, date: dt.date | str,
+                   date_col: str = "createdAt") -> DataFrame:
+    """Replace the partition of ``date`` by the rows of ``df``, all of that date.
+
+    A run that finds nothing leaves an empty partition, never the rows of an earlier run; other
+    dates stay untouched.  Returns the partition.
+    """
+    df.drop(date_col).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{date_col}={date}")
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    return stored.where(F.col(date_col) == F.lit(str(date)).cast("date"))
+
+
 def required_nulls(df: DataFrame, required: list[str]) -> DataFrame:
     """Rows with a null in any required column, with ``reason`` naming the first one."""
     reason = None
@@ -69,14 +85,34 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame | None:
     return None if ledger is None else ledger.drop("appendId")
 
 
-def write_version(df: DataFrame, folder: str, version: int) -> DataFrame:
-    """Write ``df`` as version ``version`` of a versioned table and return it read back.
+def _versions(spark: SparkSession, folder: str) -> dict[int, bool]:
+    """The versions of a table, and whether each was written completely."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    path = hadoop.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return {}
+    found = [entry.getPath() for entry in files.listStatus(path)]
+    return {int(entry.getName().removeprefix("version=")): files.exists(hadoop.Path(entry, "_SUCCESS"))
+            for entry in found if entry.getName().startswith("version=")}
 
-    A version is written once; writing an existing version is an error, never a replacement.
+
+def read_version(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The newest complete version of a versioned table, or None before the first one."""
+    complete = [version for version, done in _versions(spark, folder).items() if done]
+    return spark.read.parquet(f"{folder.rstrip('/')}/version={max(complete)}") if complete else None
+
+
+def write_version(df: DataFrame, folder: str) -> DataFrame:
+    """Write ``df`` as the next version of a versioned table and return it read back.
+
+    ``df`` may be derived from the present version, which stays.  Two writers that race for one
+    version fail rather than replace each other's rows.
     """
+    version = max(_versions(df.sparkSession, folder), default=0) + 1
     path = f"{folder.rstrip('/')}/version={version}"
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_json_lines(df: DataFrame, column: str, path: str) -> None:

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
-from catshift.functions.audit import AuditFilter, resource_type_of_method
+from catshift.functions.audit import AuditFilter, resource_type_of_method, utc_day
 from catshift.operators.audit import (DEFAULT_FILTER, SUMMARY_COLUMNS, ingest_audit_log,
                                       interactions_with_time, merge_summaries,
                                       resource_interactions_summary)
@@ -51,6 +51,16 @@ def raw_audit_stream(spark: SparkSession, folder: str, file_glob: str | None = N
     return stream.parquet(folder)
 
 
+def arrivals(spark: SparkSession, table: str) -> tuple[str, str | None]:
+    """The folder to stream a table from, and the file name to keep if the table is one file."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return table, None
+    folder, _, name = table.rpartition("/")
+    return folder, name
+
+
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -114,8 +124,8 @@ def read_summary(spark: SparkSession, folder: str) -> DataFrame:
     if versions is None:
         empty = "principal string, " + ", ".join(f"{c} bigint" for c in SUMMARY_COLUMNS[1:])
         return spark.createDataFrame([], empty)
-    newest = versions.agg(F.max("version").alias("version"))
-    return versions.join(newest, "version", "left_semi").select(*SUMMARY_COLUMNS)
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.where(F.col("version") == F.lit(newest)).select(*SUMMARY_COLUMNS)
 
 
 def _marker(folder: str, batch_id: int) -> str:
@@ -186,7 +196,7 @@ def hourly_calls(stream: DataFrame, lateness: str = "6 hours",
     rows = kept.select(
         "timestamp",
         resource_type_of_method(F.col("protoPayload.methodName")).alias("resourceType"),
-        F.coalesce(F.size("protoPayload.authorizationInfo"), F.lit(0)).alias("_checks"))
+        F.coalesce(F.array_size("protoPayload.authorizationInfo"), F.lit(0)).alias("_checks"))
     return (rows
             .groupBy(F.window("timestamp", "1 hour").alias("window"), "resourceType")
             .agg(F.count("*").alias("entries"), F.sum("_checks").cast("bigint").alias("checks"))
@@ -212,21 +222,29 @@ def backfill_audit_days(raw: DataFrame, landed_table: str, from_day: str | dt.da
                         audit_filter: AuditFilter = DEFAULT_FILTER) -> DataFrame:
     """Rebuild the landed table's day partitions in ``[from_day, to_day]`` from the raw log.
 
-    Only the days present in the range are replaced (dynamic partition overwrite); other days
-    and any streaming checkpoint are left as they are, and a rerun writes the same rows.
+    Every day of the range is replaced, also one that no longer has entries; other days and any
+    streaming checkpoint are left as they are, and a rerun writes the same rows.  The range
+    limits the scan, before repeats are removed: repeats carry the same timestamp.
     Returns ``day, entries`` of the rebuilt days.
     """
-    rows = ingest_audit_log(raw, audit_filter)
-    if from_day is not None:
-        rows = rows.where(F.col("day") >= F.lit(str(from_day)).cast("date"))
-    if to_day is not None:
-        rows = rows.where(F.col("day") <= F.lit(str(to_day)).cast("date"))
+    def in_range(day):
+        inside = F.lit(True)
+        if from_day is not None:
+            inside &= day >= F.lit(str(from_day)).cast("date")
+        if to_day is not None:
+            inside &= day <= F.lit(str(to_day)).cast("date")
+        return inside
+
+    spark = raw.sparkSession
+    rows = ingest_audit_log(raw.where(in_range(utc_day(F.col("timestamp")))), audit_filter)
+    before = _read_or_none(spark, landed_table)
     (rows.select(*LANDED_COLUMNS).hint("rebalance", "day").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(landed_table))
-    landed = raw.sparkSession.read.parquet(landed_table)
-    if from_day is not None:
-        landed = landed.where(F.col("day") >= F.lit(str(from_day)).cast("date"))
-    if to_day is not None:
-        landed = landed.where(F.col("day") <= F.lit(str(to_day)).cast("date"))
+    if before is not None:
+        old = {row["day"] for row in before.where(in_range(F.col("day"))).select("day").distinct().collect()}
+        new = {row["day"] for row in rows.select("day").distinct().collect()} if old else set()
+        for day in sorted(old - new):
+            (rows.limit(0).select(*LANDED_COLUMNS).drop("day").write.mode("overwrite")
+             .parquet(f"{landed_table.rstrip('/')}/day={day}"))
+    landed = spark.read.parquet(landed_table).where(in_range(F.col("day")))
     return landed.groupBy("day").agg(F.count_distinct("insertId").alias("entries"))
-

@@ -14,10 +14,15 @@ D1, D2 = dt.date(2026, 12, 22), dt.date(2026, 12, 29)
 def test_snapshot_rerun_replaces_its_partition(spark, scratch):
     path = os.path.join(scratch, "snap")
     schema = "resourceName string, createdAt date"
-    sinks.write_snapshot(spark.createDataFrame([("a", D1), ("b", D2)], schema), path)
-    sinks.write_snapshot(spark.createDataFrame([("c", D2)], schema), path)
-    got = sorted((r["resourceName"], r["createdAt"]) for r in spark.read.parquet(path).collect())
-    assert got == [("a", D1), ("c", D2)]
+    def stored():
+        return sorted((r["resourceName"], r["createdAt"]) for r in spark.read.parquet(path).collect())
+
+    sinks.write_snapshot(spark.createDataFrame([("a", D1)], schema), path, D1)
+    sinks.write_snapshot(spark.createDataFrame([("b", D2)], schema), path, D2)
+    sinks.write_snapshot(spark.createDataFrame([("c", D2)], schema), path, D2)
+    assert stored() == [("a", D1), ("c", D2)]
+    assert sinks.write_snapshot(spark.createDataFrame([], schema), path, D2).count() == 0
+    assert stored() == [("a", D1)]
 
 
 def test_ledger_append_rejects_bad_rows_and_skips_recorded(spark, scratch):
