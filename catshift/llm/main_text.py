@@ -49,7 +49,7 @@ class _Page(HTMLParser):
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         end = self.rawdata.find(">", i)
-        return end + 1 if end >= 0 else -1
+        return end + 1 if end >= 0 else len(self.rawdata)
 
     def flush(self) -> None:
         if self.text:

@@ -141,12 +141,13 @@ def mixed_documents(docs: DataFrame, settings: MixSettings = MixSettings()) -> D
     ``docs`` have one row for each doc_id.  A document taken in part keeps its first words,
     joined by spaces.
     """
-    plan = mix_sources(docs, settings).select("doc_id", "size", F.explode("copies").alias("copy"))
+    plan = mix_sources(docs, settings).select(
+        "doc_id", F.col("size").alias("_size"), F.explode("copies").alias("_copy"))
     words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda word: word != "")
-    text = F.when(F.col("copy.words") == F.col("size"), F.col("text")).otherwise(
-        F.array_join(F.slice(words, 1, F.col("copy.words").cast("int")), " "))
+    text = F.when(F.col("_copy.words") == F.col("_size"), F.col("text")).otherwise(
+        F.array_join(F.slice(words, 1, F.col("_copy.words").cast("int")), " "))
     columns = [F.col(name) if name != "text" else text.alias("text") for name in docs.columns]
-    return (docs.join(plan, "doc_id").select(*columns, F.col("copy.shard").alias("_shard"))
+    return (docs.join(plan, "doc_id").select(*columns, F.col("_copy.shard").alias("_shard"))
             .repartition(2 ** settings.levels, "_shard")
             .sortWithinPartitions("_shard", F.xxhash64("doc_id", F.lit(settings.seed + 1))).drop("_shard"))
 
