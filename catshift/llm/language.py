@@ -108,8 +108,10 @@ def label_words(scores: np.ndarray, switch: float) -> np.ndarray:
     best = int(scores.sum(0).argmax())
     if scores.shape[1] == 1:
         return np.full(len(scores), best)
-    # No stretch of words gains more elsewhere than one switch costs: the path never leaves best.
-    gain = np.concatenate([[0.0], np.cumsum((scores - scores[:, best:best + 1]).max(1))])
+    # A path that leaves best pays at least one switch for each stretch in another language, so
+    # it can only win if some stretch gains more than that in one of them.
+    gain = np.zeros((len(scores) + 1, scores.shape[1]))
+    np.cumsum(scores - scores[:, best:best + 1], axis=0, out=gain[1:])
     if (gain - np.minimum.accumulate(gain)).max() <= switch:
         return np.full(len(scores), best)
     came = np.empty(scores.shape, np.int32)
