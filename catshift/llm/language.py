@@ -114,19 +114,17 @@ def label_words(scores: np.ndarray, switch: float) -> np.ndarray:
     np.cumsum(scores - scores[:, best:best + 1], axis=0, out=gain[1:])
     if (gain - np.minimum.accumulate(gain)).max() <= switch:
         return np.full(len(scores), best)
-    came = np.empty(scores.shape, np.int32)
-    stay = np.arange(scores.shape[1])
-    total = np.zeros(scores.shape[1])
-    for word, score in enumerate(scores):
-        top = int(total.argmax())
-        moves = total[top] - switch > total
-        came[word] = np.where(moves, top, stay)
-        total = np.where(moves, total[top] - switch, total) + score
+    came, total = [], [0.0] * scores.shape[1]
+    for score in scores.tolist():
+        top = max(total)
+        lead, least = total.index(top), top - switch
+        came.append([label if value >= least else lead for label, value in enumerate(total)])
+        total = [(value if value >= least else least) + gained for value, gained in zip(total, score)]
     labels = np.empty(len(scores), np.int64)
-    label = int(total.argmax())
+    label = total.index(max(total))
     for word in range(len(scores) - 1, -1, -1):
         labels[word] = label
-        label = came[word, label]
+        label = came[word][label]
     return labels
 
 

@@ -15,7 +15,8 @@ import pyarrow as pa
 #: Odd multipliers of the byte and the word polynomial.
 BYTE_BASE = np.uint64(0x9E3779B97F4A7C15)
 WORD_BASE = np.uint64(0xD1342543DE82EF95)
-BLOCK_BYTES = 1 << 20
+#: Small enough for a block's arrays to stay in a core's cache.
+BLOCK_BYTES = 1 << 17
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -40,7 +41,7 @@ def _powers(base: np.uint64, count: int, inverse: bool = False) -> np.ndarray:
         have = np.full(max(count, BLOCK_BYTES + 1), step, np.uint64)
         have[0] = 1
         have = np.cumprod(have, dtype=np.uint64)
-        if len(have) <= 4 * BLOCK_BYTES:
+        if len(have) <= 32 * BLOCK_BYTES:
             _POWERS[key] = have
     return have[:count]
 
