@@ -89,17 +89,20 @@ _PARTS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
 class _Encoder(dict):
     """Ids of text parts as 32-bit little-endian bytes, remembered up to a number of parts."""
 
-    def __init__(self, path: str, remember: int = 400_000):
+    def __init__(self, path: str, remember: int = 250_000):
         self.tokenizer, self.remember = Tokenizer.from_file(path), remember
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        parts = [_PARTS.findall(text) for text in texts]
-        if len(self) > self.remember:
-            self.clear()
-        new = list({part for text in parts for part in text if part not in self})
-        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[part] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.__getitem__, text)) for text in parts]
+    def encode(self, texts: pa.Array, together: int = 64) -> Iterator[bytes]:
+        """The ids of each text, null counting as empty; a few texts are in memory at a time."""
+        for first in range(0, len(texts), together):
+            parts = [_PARTS.findall(text or "") for text in texts.slice(first, together).to_pylist()]
+            if len(self) > self.remember:
+                self.clear()
+            new = list({part for text in parts for part in text if part not in self})
+            for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+                self[part] = np.array(found.ids, "<u4").tobytes()
+            for text in parts:
+                yield b"".join(map(self.__getitem__, text))
 
 
 @cache
@@ -129,8 +132,7 @@ def pack_documents(docs: DataFrame, settings: PackingSettings | None = None) ->
         filled = TaskContext.get().partitionId() * (settings.length << 33)
         for batch in batches:
             rows = []
-            texts = [text or "" for text in batch.column(1).to_pylist()]
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(texts)):
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
                 ids = memoryview(ids + end)
                 total, start = len(ids) // 4, 0
                 while start < total:
