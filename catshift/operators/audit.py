@@ -17,6 +17,7 @@ from catshift import TARGET_SYSTEM
 from catshift.functions.audit import AuditFilter, principal_of, resource_type_of_method, utc_day
 from catshift.functions.names import parent_resource
 from catshift.operators.discovery import _date
+from catshift.operators.policies import policy_members
 
 DEFAULT_FILTER = AuditFilter()
 
@@ -245,6 +246,38 @@ def source_usage_after_transfer(snapshots: DataFrame, interactions: DataFrame,
                  F.max("_last").alias("lastCall")))
 
 
+def consumer_cutover_list(current: DataFrame, interactions: DataFrame, name_mappings: DataFrame,
+                          stored: DataFrame, as_of: str | dt.date) -> DataFrame:
+    """Per principal and current resource it called up to ``as_of``: the target names to switch
+    to, and whether it holds a grant on one of them (null when no target has a stored policy)."""
+    kind = ["resourceType", "resourceName"]
+    resources = current.select(kind).distinct()
+    calls = (attributed(calls_by_name(interactions.where(F.col("principal").isNotNull()
+                                                         & (F.col("day") <= _date(as_of))), "principal"))
+             .groupBy("principal", F.col("parentType").alias("resourceType"),
+                      F.col("parentName").alias("resourceName"))
+             .agg(F.sum("_checks").cast("bigint").alias("checks"), F.max("_last").alias("lastCall"))
+             .join(resources, kind, "left_semi"))
+
+    stored = stored.where((F.col("system") == TARGET_SYSTEM) & F.col("bindings").isNotNull())
+    mapped = (name_mappings.select("resourceType", F.col("dataCatalogResourceName").alias("resourceName"),
+                                   F.col("dataplexResourceName").alias("target"))
+              .distinct().join(resources, kind, "left_semi"))
+    with_policy = stored.select(F.col("resourceName").alias("target"), F.lit(True).alias("_policy")).distinct()
+    targets = (mapped.join(with_policy, "target", "left").groupBy(kind)
+               .agg(F.sort_array(F.collect_set("target")).alias("targetNames"),
+                    F.bool_or("_policy").alias("_policy")))
+    grants = policy_members(stored).select(F.col("resourceName").alias("target"),
+                                           F.col("member").alias("principal")).distinct()
+    granted = (mapped.join(grants, "target").select(*kind, "principal").distinct()
+               .withColumn("_granted", F.lit(True)))
+    return (calls.join(targets, kind, "left").join(granted, [*kind, "principal"], "left")
+            .select("principal", *kind,
+                    F.coalesce("targetNames", F.array().cast("array<string>")).alias("targetNames"),
+                    F.when(F.col("_policy"), F.coalesce("_granted", F.lit(False))).alias("hasTargetGrant"),
+                    "checks", "lastCall"))
+
+
 def unknown_resource_calls(interactions: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Checks on names that roll up to no catalog resource of any snapshot date."""
     per_name = attributed(calls_by_name(interactions, "principal"))

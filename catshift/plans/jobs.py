@@ -75,10 +75,12 @@ def plan_resource_searches(ctx: MigrationContext, out_dir: str,
     return plan
 
 
-def find_resource_names(ctx: MigrationContext, ledger: str,
-                        as_of: dt.date | None = None) -> tuple[DataFrame, DataFrame]:
+def find_resource_names(ctx: MigrationContext, ledger: str, as_of: dt.date | None = None,
+                        resources: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Match unmapped current resources and append the new mappings to ``ledger``.
 
+    ``resources`` are snapshot rows to match instead of the export's.
+
     The recorded mappings are the export's ``name_mappings`` plus everything earlier runs
     appended to ``ledger``; a rerun appends nothing already recorded.
     """
@@ -87,7 +89,7 @@ def find_resource_names(ctx: MigrationContext, ledger: str,
     earlier = sinks.read_ledger(ctx.spark, ledger)
     if earlier is not None:
         recorded = recorded.unionByName(earlier.select(*recorded.columns))
-    found = names.find_resource_names(ctx.snapshots, recorded, ctx.table("target_catalog"),
+    found = names.find_resource_names(resources or ctx.snapshots, recorded, ctx.table("target_catalog"),
                                       as_of or ctx.period.as_of)
     stamped = found.withColumn("mappedAt", F.current_timestamp())
     return sinks.append_new(stamped, ledger, ["resourceType", "dataCatalogResourceName"],
@@ -204,7 +206,7 @@ def write_plan(plan: DataFrame, out_dir: str, name: str) -> DataFrame:
 
 
 def _apply(ctx: MigrationContext, out_dir: str, stage: str, plan: DataFrame, apply,
-           as_of: dt.date | None) -> DataFrame:
+           as_of: dt.date | None, ledger: str = "outcomes") -> DataFrame:
     """Apply a plan against the newest catalog state; append outcomes and write the next state.
 
     The state in ``out_dir`` is what earlier stages and runs left there; before the first one it
@@ -216,14 +218,15 @@ def _apply(ctx: MigrationContext, out_dir: str, stage: str, plan: DataFrame, app
     if catalog is None:
         catalog = sinks.materialize(ctx.current(as_of or ctx.period.as_of), "catalog")
     nxt, outcomes = apply(sinks.materialize(plan, "work-list"), catalog)
+    columns = outcomes.columns
     run_id = uuid.uuid4().hex
-    ledger = _path(out_dir, "outcomes")
+    ledger = _path(out_dir, ledger)
     (outcomes.withColumn("stage", F.lit(stage)).withColumn("runAt", F.current_timestamp())
      .withColumn("runId", F.lit(run_id))
      .write.mode("append").partitionBy("runId").parquet(ledger))
     sinks.write_version(nxt, state)
     return (ctx.spark.read.parquet(ledger).where(F.col("runId") == F.lit(run_id))
-            .select(*migration.OUTCOME_COLUMNS))
+            .select(columns))
 
 
 def publish_private_templates(ctx: MigrationContext, out_dir: str, scope_text: str,
@@ -244,6 +247,50 @@ def clean_up_resources(ctx: MigrationContext, out_dir: str, scope_text: str, kin
     return _apply(ctx, out_dir, "CLEANUP", plan, migration.apply_cleanup, as_of)
 
 
+def migrate_scope(ctx: MigrationContext, out_dir: str, scope_text: str, as_of=None) -> DataFrame:
+    """Publish, match names, transfer and clean up one scope, each stage on the stored state that
+    the last one left; says per resource which stages changed it.
+
+    ``out_dir`` holds the catalog states, the mapping ledger and the outcome ledger, so a second
+    run starts where this one ended and changes nothing.
+    """
+    key = ["resourceType", "resourceName"]
+    as_of = as_of or ctx.period.as_of
+    state, ledger = _path(out_dir, "catalog_state"), _path(out_dir, "name_mappings")
+    projects = sinks.materialize(ctx.scoped_projects(scope_text).select("projectId").distinct(), "scope")
+    if sinks.read_version(ctx.spark, state) is None:
+        sinks.write_version(ctx.current(as_of), state)
+
+    def resources() -> DataFrame:
+        return sinks.read_version(ctx.spark, state).join(projects, "projectId", "left_semi")
+
+    def mapped(system: str) -> DataFrame:
+        names_of = ctx.table("name_mappings").select("resourceType", "dataCatalogResourceName")
+        added = sinks.read_ledger(ctx.spark, ledger)
+        if added is not None:
+            names_of = names_of.unionByName(added.select(names_of.columns))
+        return resources().where(F.col("managingSystem") == system).join(
+            names_of.withColumnRenamed("dataCatalogResourceName", "resourceName"), key, "left_semi")
+
+    start = resources().select(key).distinct()
+    private = resources().where((F.col("resourceType") == TAG_TEMPLATE) & ~F.col("isPubliclyReadable"))
+    published = _apply(ctx, out_dir, "PUBLISH", private, migration.apply_publish, as_of)
+    matched, rejects = find_resource_names(ctx, ledger, as_of, resources())
+    sinks.write_version(rejects, _path(out_dir, "name_mapping_rejects"))
+    transferred = _apply(ctx, out_dir, "TRANSFER", mapped(SOURCE_SYSTEM), migration.apply_transfer, as_of)
+    removed = _apply(ctx, out_dir, "CLEANUP", mapped(TARGET_SYSTEM), migration.apply_cleanup, as_of)
+
+    result = start
+    for name, changed in (
+            ("published", published.where("outcome = 'PROCESSED'")),
+            ("matched", matched.withColumnRenamed("dataCatalogResourceName", "resourceName")),
+            ("transferred", transferred.where("outcome = 'PROCESSED'")),
+            ("removed", removed.where("outcome = 'PROCESSED'"))):
+        result = result.join(changed.select(key).distinct().withColumn(name, F.lit(True)), key, "left")
+    return result.select(*key, *(F.coalesce(name, F.lit(False)).alias(name)
+                                 for name in ("published", "matched", "transferred", "removed")))
+
+
 def outcomes_by_stage(ctx: MigrationContext, out_dir: str, scope_text: str, plan_date=None,
                       as_of=None) -> dict[str, DataFrame]:
     """Run each stage on the export's catalog, in a folder of its own, and return its ledger."""
@@ -265,6 +312,19 @@ def validate_work_items(ctx: MigrationContext, out_dir: str) -> DataFrame:
     return checked.select("messageId", "attempt", "queue", "valid", "reason")
 
 
+def apply_work_items(ctx: MigrationContext, out_dir: str, as_of=None) -> DataFrame:
+    """Apply the queued publish and transfer items to the catalog state in ``out_dir``.
+
+    Invalid items are set apart with their reason.  One outcome per message joins the ledger; a
+    second run finds every change done.
+    """
+    checked = sinks.materialize(work_items.validate_work_items(ctx.table("task_messages"), "enqueuedAt"),
+                                "checked-items")
+    sinks.write_version(checked.where(~F.col("valid")), _path(out_dir, "rejected_items"))
+    return _apply(ctx, out_dir, "WORK_ITEMS", work_items.catalog_changes(checked), migration.apply_items,
+                  as_of, "item_outcomes")
+
+
 # ---------------------------------------------------------------------------------- audit
 
 def backfill_audit_days(ctx: MigrationContext, landed_table: str, from_day=None,

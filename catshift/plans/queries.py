@@ -430,6 +430,18 @@ def clean_up_resources(spark: SparkSession, tables_dir: str, scope_text=None, ki
                                    _scope(ctx, scope_text), kinds, plan_date, as_of)
 
 
+def migrate_scope(spark: SparkSession, tables_dir: str, scope_text=None, as_of=None) -> DataFrame:
+    """Take a scope through all stages; which of them changed each resource."""
+    ctx = _ctx(spark, tables_dir)
+    return jobs.migrate_scope(ctx, work_folder(spark, "migration"), _scope(ctx, scope_text), as_of)
+
+
+def apply_work_items(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Apply queued publish and transfer items once per message; one outcome each."""
+    result = jobs.apply_work_items(_ctx(spark, tables_dir), work_folder(spark, "work_items"), as_of)
+    return result.select("messageId", "queue", "resourceType", "resourceName", "outcome", "statusCode")
+
+
 def summarize_outcomes(spark: SparkSession, tables_dir: str, scope_text=None, plan_date=None,
                        as_of=None) -> DataFrame:
     """Outcome counts of a publish, transfer and clean-up run."""
@@ -488,6 +500,14 @@ def unused_resources(spark: SparkSession, tables_dir: str, as_of=None, days: int
     return audit.unused_resources(ctx.current(as_of), ctx.interactions, as_of, days)
 
 
+def consumer_cutover_list(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Who still calls which current resource, where to switch to, and whether access is there."""
+    ctx = _ctx(spark, tables_dir)
+    as_of = as_of or ctx.period.as_of
+    return audit.consumer_cutover_list(ctx.current(as_of), ctx.interactions, ctx.table("name_mappings"),
+                                       ctx.stored_policies, as_of)
+
+
 def source_usage_after_transfer(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Principals still calling the source catalog on transferred resources."""
     ctx = _ctx(spark, tables_dir)
