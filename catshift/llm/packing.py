@@ -7,8 +7,8 @@ sequences and each partition ends with at most one sequence that is not full.
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -16,6 +16,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
@@ -81,28 +82,50 @@ def curve_order(docs: DataFrame, settings: PackingSettings) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(locate, "doc_id long, text string, place long")
 
 
-#: White space and the text behind it up to the next white space.  The tokenizer never joins a
-#: visible character with white space behind it, so these parts have the ids they have in a text.
-_PARTS = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
+#: How a byte-level BPE splits a text before it merges: contractions, then letters, digits and
+#: other signs with one space before them, then white space.
+_SPLITS = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class _Encoder(dict):
-    """Ids of text parts as 32-bit little-endian bytes, remembered up to a number of parts."""
+def _byte_level(tokenizer: Tokenizer) -> tiktoken.Encoding | None:
+    """The same byte-level BPE for the faster encoder, or None for any other kind of tokenizer.
 
-    def __init__(self, path: str, remember: int = 250_000):
-        self.tokenizer, self.remember = Tokenizer.from_file(path), remember
-
-    def encode(self, texts: pa.Array, together: int = 64) -> Iterator[bytes]:
-        """The ids of each text, null counting as empty; a few texts are in memory at a time."""
-        for first in range(0, len(texts), together):
-            parts = [_PARTS.findall(text or "") for text in texts.slice(first, together).to_pylist()]
-            if len(self) > self.remember:
-                self.clear()
-            new = list({part for text in parts for part in text if part not in self})
-            for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self[part] = np.array(found.ids, "<u4").tobytes()
-            for text in parts:
-                yield b"".join(map(self.__getitem__, text))
+    Merging by the rank of the result finds the ids that merging by the list of pairs finds, as
+    long as the ids follow the order of the merges and every token of the vocabulary encodes to
+    itself, which is checked here.
+    """
+    stages = json.loads(tokenizer.to_str())
+    split, model = stages["pre_tokenizer"] or {}, stages["model"]
+    usual = (split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"]
+             and not stages["normalizer"] and model["type"] == "BPE" and not model["dropout"])
+    special = {token["content"]: token["id"] for token in stages["added_tokens"]}
+    vocabulary = {token: rank for token, rank in model["vocab"].items() if token not in special}
+    merged = [vocabulary.get("".join(pair)) for pair in model["merges"]] if usual else [None]
+    if None in merged or merged != sorted(merged) or any(
+            [part.id for part in tokenizer.model.tokenize(token)] != [rank] for token, rank in vocabulary.items()):
+        return None
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [byte for byte in range(256) if byte not in printable]
+    byte_of = {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
+    ranks = {bytes(map(byte_of.__getitem__, token)): rank for token, rank in vocabulary.items()}
+    return tiktoken.Encoding("byte-level", pat_str=_SPLITS, mergeable_ranks=ranks, special_tokens=special)
+
+
+class _Encoder:
+    """Ids of whole texts as 32-bit little-endian bytes."""
+
+    def __init__(self, path: str):
+        self.tokenizer = Tokenizer.from_file(path)
+        self.fast = _byte_level(self.tokenizer)
+
+    def encode(self, text: str | None) -> bytes:
+        if self.fast:
+            try:
+                ids = self.fast.encode_to_numpy(text or "", allowed_special="all")
+                return ids.astype("<u4", copy=False).tobytes()
+            except ValueError:
+                pass  # A run of white space too long for its splitting pattern.
+        return np.array(self.tokenizer.encode(text or "", add_special_tokens=False).ids, "<u4").tobytes()
 
 
 @cache
@@ -132,8 +155,8 @@ def pack_documents(docs: DataFrame, settings: PackingSettings | None = None) ->
         filled = TaskContext.get().partitionId() * (settings.length << 33)
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
-                ids = memoryview(ids + end)
+            for doc_id, text in zip(*batch.columns):
+                doc_id, ids = doc_id.as_py(), memoryview(encoder.encode(text.as_py()) + end)
                 total, start = len(ids) // 4, 0
                 while start < total:
                     sequence, offset = divmod(filled, settings.length)

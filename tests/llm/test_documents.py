@@ -125,7 +125,7 @@ def test_personal_data_spans():
 def test_packing_round_trip(spark, texts):
     settings = PackingSettings(length=64)
     tokenizer = Tokenizer.from_file(settings.tokenizer)
-    texts = [*texts, "a\n  b  c\x1cd  ", "  <|endoftext|> it's 12 你好!\n\n x"]
+    texts = [*texts, "a\n  b  c\x1cd  ", "  <|endoftext|> it's 12 你好!\n\n x", " " * 1_500_000 + "x"]
     pieces = pack_documents(table(spark, texts), settings).toPandas()
     for doc_id, own in pieces.groupby("doc_id"):
         ids = np.array([*tokenizer.encode(texts[doc_id] or "", add_special_tokens=False).ids, 0], "<u4")
