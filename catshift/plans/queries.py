@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from catshift.operators import (audit, capacity, discovery, migration, names, policies,
                                 readiness, scope, snapshots, work_items)
-from catshift.plans import jobs
+from catshift.plans import jobs, replay
 from catshift.plans.context import MigrationContext
 from catshift.session import work_folder
 from catshift.sources import sinks
@@ -274,6 +274,11 @@ def discover_catalog_resources(spark: SparkSession, tables_dir: str,
                                            search_date)[0]
 
 
+def replay_discovery_runs(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Rebuild the stored tables run by run; rows of each table after each run."""
+    return replay.replay_discovery_runs(_ctx(spark, tables_dir), work_folder(spark, "replay"), as_of)
+
+
 def plan_resource_searches(spark: SparkSession, tables_dir: str, search_date=None) -> DataFrame:
     """The six search work items per project with their slice counts."""
     ctx = _ctx(spark, tables_dir)
