@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catshift import ENTRY_GROUP, TAG_TEMPLATE
-from catshift.functions.audit import utc_day
+from catshift.functions.audit import utc_midnight
 from catshift.operators import discovery, names, policies, scope
 from catshift.plans.context import MigrationContext
 from catshift.sources import sinks
@@ -106,7 +106,7 @@ def run_discovery(ctx: MigrationContext, tables: StoredTables, date: dt.date) ->
     mappings = tables.mappings()
     groups = scope.entry_groups_in_scope(names.entry_groups_view(found, mappings), scoped, as_of=date)[0]
     templates = scope.tag_templates_in_scope(names.tag_templates_view(found, mappings), scoped, as_of=date)[0]
-    reads = ctx.table("policy_reads").where(utc_day(F.col("readAt")) <= day)
+    reads = ctx.table("policy_reads").where(F.col("readAt") < utc_midnight(F.date_add(day, 1)))
     fetched = policies.collect_policies(policies.policy_read_plan(groups, templates, date),
                                         policies.latest_policies(reads))
     tables.put_policies(fetched.withColumn("createdAt", day), date)
