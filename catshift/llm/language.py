@@ -6,7 +6,7 @@ every word for every language, and a Viterbi path with a penalty for switching l
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from catshift.llm.storage import read_columns, store
 from catshift.llm.words import mix, text_blocks, word_bounds
@@ -139,11 +140,11 @@ def _word_scores(data: np.ndarray, bounds: np.ndarray, model: LanguageModel) ->
     return scores, np.searchsorted(begins, bounds)
 
 
-_SPANS = "array<struct<start: long, end: long, lang: string>>"
+_FOUND = "lang_pred string, score double, spans array<struct<start: long, end: long, lang: string>>"
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id, lang_pred, score, spans`` for every row of ``docs`` (doc_id, text).
+def identify_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` and ``lang_pred, score, spans`` for every row of ``docs`` (doc_id, text).
 
     ``spans`` labels runs of words (end exclusive), ``lang_pred`` is the language of most words,
     and ``score`` their share.  A text that is null or has no letter is ``und`` with score 0 and
@@ -154,7 +155,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for batch in batches:
-            texts = batch.column(1)
+            texts = batch["text"]
             lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(False)
             predicted, shares = [UNDETERMINED] * len(texts), [0.0] * len(texts)
             spans: list[list[dict]] = [[] for _ in range(len(texts))]
@@ -171,11 +172,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                                           for a, b in zip(cuts, cuts[1:])]
             kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("lang", pa.string())]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(predicted, pa.string()), pa.array(shares, pa.float64()),
-                 pa.array(spans, kind)], ["doc_id", "lang_pred", "score", "spans"])
+                [*(batch[name] for name in keep), pa.array(predicted, pa.string()), pa.array(shares, pa.float64()),
+                 pa.array(spans, kind)], [*keep, "lang_pred", "score", "spans"])
 
-    return docs.select("doc_id", "text").mapInArrow(
-        identify, f"doc_id long, lang_pred string, score double, spans {_SPANS}")
+    schema = StructType([*docs.select(*keep).schema, *StructType.fromDDL(_FOUND)])
+    return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(identify, schema)
 
 
 def held_out():

@@ -93,26 +93,19 @@ def _split(blocks: DataFrame, settings: MixSettings) -> DataFrame:
     return blocks
 
 
-def mix_sources(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
-    """Plan the mix for every row of ``docs`` (doc_id, text, source).
-
-    Returns ``doc_id, size, source_size, target, taken, copies``: the words of the document and
-    its source, the source's target, the words that the mix takes of the document, repeats
-    counted, and for each copy its output shard and words.  Only the document in which a
-    source's last pass ends is taken in part, from its start.  Null and blank texts have size 0
-    and no copies.  Null is a source like any other.  The order depends on doc_id alone, so
-    reruns agree; a repeated doc_id is planned once for each row.  Other columns are ignored.
-    """
-    spread = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(settings.seed)), 48).cast("int")
-    sizes = store(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), spread.alias("cell")),
-                  "sizes")
+def _plan(docs: DataFrame, keep: Sequence[str], settings: MixSettings) -> DataFrame:
+    """The plan of ``mix_sources`` with the columns ``keep`` of each document in ``row``."""
+    key = F.coalesce("doc_id", F.xxhash64("text"))
+    spread = F.shiftrightunsigned(F.xxhash64(key, F.lit(settings.seed)), 48).cast("int")
+    sizes = store(docs.select(F.struct(*keep).alias("row"), key.alias("key"), "source",
+                              word_count(F.col("text")).alias("size"), spread.alias("cell")), "sizes")
     sources = store(source_targets(sizes, settings), "sources")
     placed = (sizes.join(sources, sizes.source.eqNullSafe(sources.source))
-              .select("doc_id", "size", "cell", "number", "source_size", "target"))
+              .select("row", "key", "size", "cell", "number", "source_size", "target"))
     edge = store(_last_pass(placed, sources), "edges")
 
     placed = placed.join(edge, "number")
-    running = Window.partitionBy("number", "cell").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    running = Window.partitionBy("number", "cell").orderBy("key", "size").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("size").over(running), F.lit(0))
     ending = placed.where("cell = edge").withColumn(
         "part", F.least("size", F.greatest(F.col("left") - before, F.lit(0))))
@@ -130,26 +123,37 @@ def mix_sources(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataF
         copy["shard"].alias("shard"),
         F.when(copy["pass"] < F.col("full"), F.col("size")).otherwise(F.col("part")).alias("words")))
     return (placed.join(shards, ["number", "block"], "left")
-            .select("doc_id", "size", "source_size", "target",
+            .select("row", "key", "size", "source_size", "target",
                     (F.col("full") * F.col("size") + F.col("part")).cast("long").alias("taken"),
                     F.coalesce(F.filter(words, lambda copy: copy["words"] > 0), F.array()).alias("copies")))
 
 
+def mix_sources(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
+    """Plan the mix for every row of ``docs`` (doc_id, text, source).
+
+    Returns ``doc_id, size, source_size, target, taken, copies``: the words of the document and
+    its source, the source's target, the words that the mix takes of the document, repeats
+    counted, and for each copy its output shard and words.  Only the document in which a
+    source's last pass ends is taken in part, from its start.  Null and blank texts have size 0
+    and no copies.  Null is a source like any other.  The order depends on doc_id alone, or
+    on the text where that is null, so reruns agree; a repeated doc_id is planned once for each
+    row.  Other columns are ignored.
+    """
+    return _plan(docs, ["doc_id"], settings).select("row.doc_id", "size", "source_size", "target", "taken", "copies")
+
+
 def mixed_documents(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
     """The rows of ``docs`` that the mix takes, once for each copy, shuffled within its shards.
 
-    ``docs`` have one row for each doc_id.  A document taken in part keeps its first words,
-    joined by spaces.
+    A document taken in part keeps its first words, joined by spaces.
     """
-    plan = mix_sources(docs, settings).select(
-        "doc_id", F.col("size").alias("_size"), F.explode("copies").alias("_copy"))
-    words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda word: word != "")
-    text = F.when(F.col("_copy.words") == F.col("_size"), F.col("text")).otherwise(
-        F.array_join(F.slice(words, 1, F.col("_copy.words").cast("int")), " "))
-    columns = [F.col(name) if name != "text" else text.alias("text") for name in docs.columns]
-    return (docs.join(plan, "doc_id").select(*columns, F.col("_copy.shard").alias("_shard"))
-            .repartition(2 ** settings.levels, "_shard")
-            .sortWithinPartitions("_shard", F.xxhash64("doc_id", F.lit(settings.seed + 1))).drop("_shard"))
+    taken = _plan(docs, docs.columns, settings).select("row", "key", "size", F.explode("copies").alias("copy"))
+    words = F.filter(F.split("row.text", r"[\x20\x09-\x0D]+"), lambda word: word != "")
+    text = F.when(F.col("copy.words") == F.col("size"), F.col("row.text")).otherwise(
+        F.array_join(F.slice(words, 1, F.col("copy.words").cast("int")), " "))
+    return (taken.select("key", "copy.shard", F.col("row").withField("text", text).alias("row"))
+            .repartition(2 ** settings.levels, "shard")
+            .sortWithinPartitions("shard", F.xxhash64("key", F.lit(settings.seed + 1))).select("row.*"))
 
 
 def mixing_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ beyond the current stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catshift.llm.exact_duplicates import DigestIndex, mark_exact_duplicates
@@ -21,22 +21,40 @@ from catshift.session import work_folder
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without any recognisable language, and fill in missing language labels."""
-    found = store(identify_languages(docs, learn_languages(docs)), "languages")
-    known = found.where(F.col("lang_pred") != UNDETERMINED).select("doc_id", "lang_pred")
-    return (docs.join(known, "doc_id").withColumn("lang", F.coalesce("lang", "lang_pred"))
+    found = store(identify_languages(docs, learn_languages(docs), docs.columns), "languages")
+    return (found.where(F.col("lang_pred") != UNDETERMINED).withColumn("lang", F.coalesce("lang", "lang_pred"))
             .select(docs.columns))
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row, since a doc_id may be repeated or null."""
+    return store(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
+def _by_number(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("_row").alias("doc_id"), "text")
+
+
+def _first_of_each(docs: DataFrame, groups: DataFrame, order: Column) -> DataFrame:
+    """The row of numbered ``docs`` that is least by ``order`` in each of ``groups`` (doc_id, group)."""
+    members = docs.select("_row", order.alias("order")).join(groups.withColumnRenamed("doc_id", "_row"), "_row")
+    first = members.groupBy("group").agg(F.min(F.struct("order", "_row")).getField("_row").alias("_row"))
+    return docs.join(first, "_row", "left_semi").drop("_row")
+
+
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each text."""
+    """Keep one document of each text, that with the largest doc_id."""
+    docs = _numbered(docs)
     index = DigestIndex(spark, work_folder(spark, "digest-index"))
-    kept = mark_exact_duplicates(docs, index).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    groups = mark_exact_duplicates(_by_number(docs), index).select("doc_id", F.col("keep_id").alias("group"))
+    return _first_of_each(docs, groups, F.struct(F.isnull("doc_id"), -F.col("doc_id")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """Keep one document of each group of near duplicates, that with the smallest doc_id."""
+    docs = _numbered(docs)
+    groups = near_duplicates(_by_number(docs)).select("doc_id", F.col("component_id").alias("group"))
+    return _first_of_each(docs, groups, F.struct(F.isnull("doc_id"), "doc_id"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

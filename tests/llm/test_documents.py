@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from catshift.llm.embedding_duplicates import near_duplicate_vectors
 from catshift.llm.exact_duplicates import EXACT_DUPLICATE_SQL, DigestIndex, mark_exact_duplicates
 from catshift.llm.language import identify_languages, label_words, learn_languages
@@ -212,3 +213,20 @@ def test_empty_vectors_and_index(spark, scratch):
     empty = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert near_duplicate_vectors(empty).count() == 0
     assert mark_exact_duplicates(table(spark, []), DigestIndex(spark, f"{scratch}/index", 4)).count() == 0
+
+
+def stages(spark, docs, count):
+    for _, stage in corpus_pipeline.STAGES[:count]:
+        docs = stage(spark, docs, "")
+    return docs
+
+
+def test_stages_keep_one_row_of_each_text_whatever_its_id(spark):
+    texts = [invented(seed, 60, 5000) for seed in range(5)]
+    ids = [(1, 0), (1, 0), (2, 0), (None, 1), (None, 1), (None, 2), (7, 3), (7, 4), (None, 3)]
+    docs = spark.createDataFrame([(i, texts[text], "en", "a", 1) for i, text in ids],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    assert stages(spark, docs, 1).count() == len(ids)
+    expected = sorted([(2, texts[0]), (None, texts[1]), (None, texts[2]), (7, texts[3]), (7, texts[4])], key=str)
+    for count in (2, 3, 4):
+        assert sorted(map(tuple, stages(spark, docs, count).select("doc_id", "text").collect()), key=str) == expected
