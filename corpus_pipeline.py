@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catshift.llm.exact_duplicates import DigestIndex, mark_exact_duplicates
-from catshift.llm.language import UNDETERMINED, identify_languages, learn_languages
+from catshift.llm.language import identify_languages, learn_languages
 from catshift.llm.mixing import mixed_documents
 from catshift.llm.near_duplicates import near_duplicates
 from catshift.llm.packing import pack_documents
@@ -19,11 +19,14 @@ from catshift.llm.storage import read_columns, store
 from catshift.session import work_folder
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without any recognisable language, and fill in missing language labels."""
-    found = store(identify_languages(docs, learn_languages(docs), docs.columns), "languages")
-    return (found.where(F.col("lang_pred") != UNDETERMINED).withColumn("lang", F.coalesce("lang", "lang_pred"))
-            .select(docs.columns))
+def keep_texts_with_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop documents without any letter, and fill in missing language labels.
+
+    Without a single label to learn from, the language of all stays undetermined.
+    """
+    written = docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(written, learn_languages(docs), docs.columns)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
@@ -39,7 +42,7 @@ def _first_of_each(docs: DataFrame, groups: DataFrame, order: Column) -> DataFra
     """The row of numbered ``docs`` that is least by ``order`` in each of ``groups`` (doc_id, group)."""
     members = docs.select("_row", order.alias("order")).join(groups.withColumnRenamed("doc_id", "_row"), "_row")
     first = members.groupBy("group").agg(F.min(F.struct("order", "_row")).getField("_row").alias("_row"))
-    return docs.join(first, "_row", "left_semi").drop("_row")
+    return docs.join(store(first, "kept"), "_row", "left_semi").drop("_row")
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -68,7 +71,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 STAGES = [
-    ("language", keep_known_languages),
+    ("language", keep_texts_with_language),
     ("exact duplicates", drop_exact_duplicates),
     ("near duplicates", drop_near_duplicates),
     ("mixing", mix_to_weights),

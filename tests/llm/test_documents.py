@@ -230,3 +230,8 @@ def test_stages_keep_one_row_of_each_text_whatever_its_id(spark):
     expected = sorted([(2, texts[0]), (None, texts[1]), (None, texts[2]), (7, texts[3]), (7, texts[4])], key=str)
     for count in (2, 3, 4):
         assert sorted(map(tuple, stages(spark, docs, count).select("doc_id", "text").collect()), key=str) == expected
+
+
+def test_texts_without_any_language_label_stay(spark):
+    docs = table(spark, ["some words", "123 +", None, "", "ещё"])
+    assert {(row["doc_id"], row["lang"]) for row in stages(spark, docs, 1).collect()} == {(0, "und"), (4, "und")}
