@@ -41,7 +41,7 @@ class _Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.parents, self.tags, self.dropped = [-1], ["html"], [False]
+        self.parents, self.tags, self.dropped, self.marked = [-1], ["html"], [False], [False]
         self.open = [0]
         self.blocks: list[tuple[int, str, int]] = []
         self.text: list[str] = []
@@ -88,8 +88,10 @@ class _Page(HTMLParser):
         hidden = any(name == "hidden" for name, _ in attrs)
         self.parents.append(inside)
         self.tags.append(tag)
+        marked = bool(marks and FURNITURE.search(marks))
+        self.marked.append(marked)
         self.dropped.append(self.dropped[inside] or tag in DROPPED or hidden or (tag == "header" and not in_article)
-                            or bool(marks and tag not in ("article", "body", "html", "main") and FURNITURE.search(marks)))
+                            or (marked and tag not in BLOCKS))
         self.open.append(len(self.tags) - 1)
 
     def handle_endtag(self, tag: str) -> None:
@@ -105,6 +107,37 @@ class _Page(HTMLParser):
                 self.linked += len(data.strip())
 
 
+def _worth(text: str) -> float:
+    return 1 + text.count(",") + len(text) / 100
+
+
+def _without_furniture(page: _Page) -> list[tuple[int, str, int]]:
+    """The text blocks outside of elements whose class, id or role marks them as furniture.
+
+    A mark does not count on an element that holds most of the articles' text, or most of the
+    page's text if it has no article: wrappers are often named after what stands beside the text.
+    """
+    if not any(page.marked):
+        return page.blocks
+    found = []
+    for block in page.blocks:
+        marks, articles, element = [], [], block[0]
+        while element >= 0:
+            if page.tags[element] in ("article", "main"):
+                articles.append(element)
+            elif page.marked[element] and page.tags[element] not in ("body", "html"):
+                marks.append(element)
+            element = page.parents[element]
+        found.append((block, marks, bool(articles) and not page.marked[articles[0]]))
+    counted = [row for row in found if row[2]] or found
+    total, held = 0.0, {}
+    for (_, text, _), marks, _ in counted:
+        total += _worth(text)
+        for element in marks:
+            held[element] = held.get(element, 0) + _worth(text)
+    return [block for block, marks, _ in found if all(2 * held.get(element, 0) > total for element in marks)]
+
+
 def extract_main_text(html: str) -> str:
     """The article of a page, its blocks in page order joined by line feeds; empty if none.
 
@@ -114,21 +147,21 @@ def extract_main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page.flush()
-    if not page.blocks:
+    blocks = _without_furniture(page)
+    if not blocks:
         return ""
     points: dict[int, float] = {}
     size: dict[int, int] = {}
     linked: dict[int, int] = {}
-    for holder, text, links in page.blocks:
-        worth = 1 + text.count(",") + len(text) / 100
-        element = holder if page.tags[holder] in ("div", "section", "article", "main", "td", "html", "body") \
-            else page.parents[holder]
-        share = 1.0
+    for holder, text, links in blocks:
+        worth, share, element = _worth(text), 1.0, holder
         while element >= 0:
-            points[element] = points.get(element, 0) + worth * share
+            if element != holder or page.tags[holder] in ("div", "section", "article", "main", "td", "html", "body"):
+                points[element] = points.get(element, 0) + worth * share
+                share /= 2
             size[element] = size.get(element, 0) + len(text)
             linked[element] = linked.get(element, 0) + links
-            element, share = page.parents[element], share / 2
+            element = page.parents[element]
     score = {i: value * (1 - linked[i] / size[i]) for i, value in points.items()}
     best = max(score, key=lambda i: (score[i], -i))
     around = best
@@ -139,7 +172,7 @@ def extract_main_text(html: str) -> str:
     if page.tags[best] not in ("article", "main"):
         chosen |= {i for i in score if page.parents[i] == page.parents[best] and score[i] >= 0.2 * score[best]}
     kept, inside = [], {-1: False}
-    for holder, text, _ in page.blocks:
+    for holder, text, _ in blocks:
         trail, element = [], holder
         while element not in inside and element not in chosen:
             trail.append(element)

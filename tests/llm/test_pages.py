@@ -23,6 +23,15 @@ def test_plain_containers_and_broken_pages():
     assert extract_main_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_wrappers_named_after_furniture_keep_their_article():
+    beside = "<div class='sidebar'><p>Other, longer, text, with, commas</p></div>"
+    for name in ("content has-sidebar", "with-comments", "no-sidebar"):
+        assert extract_main_text(f"<div class='{name}'><article><p>Text</p></article>{beside}</div>") == "Text"
+        assert extract_main_text(f"<div class='{name}'><div><p>{'Text, ' * 20}</p></div>{beside}</div>").startswith("Text")
+    replies = "<article class='comment'><p>I, for one, liked it, very, much</p></article>" * 5
+    assert extract_main_text(f"<article><p>Text</p><div id='comments'>{replies}</div></article>") == "Text"
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, "u", None, "x"), (2, None, "<p>é</p>", "x"), (2, None, "<p>é</p>", "x")],
                                   "page_id long, url string, html string, text string")
