@@ -2,7 +2,7 @@
 
 Every paragraph passes points for its length and commas to the elements around it, fewer the
 further out, and links discount them.  The best container and those of its siblings that hold
-text of the same kind make up the article.
+text of the same kind or few links make up the article.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ FURNITURE = re.compile(
     r"(?<![a-z])(ads?|advert[a-z]*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|"
     r"nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|respond|share|sidebar|social|sponsor[a-z]*|"
     r"subscribe)(?![a-z])")
+#: Share of linked characters up to which text beside the best container belongs to the article.
+FEW_LINKS = 0.25
 _ENDS_PARAGRAPH = BLOCKS - {"body", "html"}
 _SPACES = re.compile(r"\s+")
 
@@ -168,18 +170,20 @@ def extract_main_text(html: str) -> str:
     while around > 0 and page.tags[around] not in ("article", "main"):
         around = page.parents[around]
     best = around if around > 0 else best
-    chosen = {best}
+    chosen, beside = {best}, -1
     if page.tags[best] not in ("article", "main"):
-        chosen |= {i for i in score if page.parents[i] == page.parents[best] and score[i] >= 0.2 * score[best]}
+        beside = page.parents[best]
+        chosen |= {i for i in size if page.parents[i] == beside
+                   and (linked[i] <= FEW_LINKS * size[i] or score.get(i, 0) >= 0.2 * score[best])}
     kept, inside = [], {-1: False}
-    for holder, text, _ in blocks:
+    for holder, text, links in blocks:
         trail, element = [], holder
         while element not in inside and element not in chosen:
             trail.append(element)
             element = page.parents[element]
         within = element in chosen or inside[element]
         inside.update(dict.fromkeys(trail, within))
-        if within:
+        if within or (holder == beside and links <= FEW_LINKS * len(text)):
             kept.append(text)
     return "\n".join(kept)
 

@@ -23,6 +23,14 @@ def test_plain_containers_and_broken_pages():
     assert extract_main_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_title_lead_and_short_sections_beside_the_body():
+    body = "".join(f"<p>Paragraph {i}, with some words, and more, and more.</p>" for i in range(9))
+    page = f"""<div><h1>Title</h1><p>Lead</p>Bare text<div>{body}</div><section><p>Short end</p></section>
+    <ul><li><a href="x">Elsewhere</a></ul><div><a href="y">More pages</a></div></div>"""
+    lines = extract_main_text(page).split("\n")
+    assert lines[:3] == ["Title", "Lead", "Bare text"] and lines[-1] == "Short end" and len(lines) == 13
+
+
 def test_wrappers_named_after_furniture_keep_their_article():
     beside = "<div class='sidebar'><p>Other, longer, text, with, commas</p></div>"
     for name in ("content has-sidebar", "with-comments", "no-sidebar"):
