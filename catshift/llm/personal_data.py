@@ -25,6 +25,13 @@ KINDS = (*BASE_KINDS, "account", "login")
 #: Words before an identifier, in lower case.
 ACCOUNT_CUES = ("account no", "account number", "iban", "passport no", "passport number", "social security number",
                 "ssn")
+#: Characters of an IBAN by country.
+IBAN_LENGTHS = {entry[:2]: int(entry[2:]) for entry in (
+    "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 "
+    "ES24 FI18 FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HN28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 "
+    "LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 "
+    "PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 "
+    "YE30").split()}
 SCHEMES = ("ftp://", "http://", "https://")
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
@@ -33,14 +40,14 @@ _IP = re.compile(r"([0-9]++)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _ACCOUNT = re.compile(r"[\x20:#.=]{1,3}([A-Za-z]{0,2}[0-9][A-Za-z0-9]*+(?:[\x20-][A-Z0-9]*[0-9][A-Z0-9]*+){0,8})(?![A-Za-z0-9])")
+_IBAN = re.compile(r"[\x20:#.=]{1,3}([A-Za-z]{2}[0-9]{2}(?:[\x20-]?[A-Za-z0-9]){11,})")
 _LOGIN = re.compile(r"[^\s/@:]+:[^\s/@]+@(?=[^\s/@])")
 
 
 @cache
 def _anchors() -> ahocorasick.Automaton:
     automaton = ahocorasick.Automaton()
-    for word in ("@", "+", *"0123456789", *SCHEMES, *ACCOUNT_CUES, *map(str.upper, ACCOUNT_CUES),
-                 *map(str.capitalize, ACCOUNT_CUES)):
+    for word in ("@", "+", *"0123456789", *SCHEMES, *ACCOUNT_CUES):
         automaton.add_word(word, word)
     automaton.make_automaton()
     return automaton
@@ -52,6 +59,26 @@ def passes_luhn(digits: str) -> bool:
     return sum(value - 9 * (value > 9) for value in doubled) % 10 == 0
 
 
+def _lower(text: str) -> str:
+    """``text`` in lower case with every character in its place."""
+    lower = text.lower()
+    return lower if len(lower) == len(text) else "".join(low if len(low := char.lower()) == 1 else char for char in text)
+
+
+def find_iban(text: str, start: int) -> tuple[int, int] | None:
+    """Bounds of the IBAN behind a cue that ends at ``start``, if its length and check digits are right."""
+    if not (found := _IBAN.match(text, start)):
+        return None
+    first = end = found.start(1)
+    left, value = IBAN_LENGTHS.get(text[first:first + 2].upper(), 0), ""
+    while len(value) < left and end < found.end():
+        value += text[end].strip(" -")
+        end += 1
+    if not value or len(value) < left or text[end:end + 1].isalnum():
+        return None
+    return (first, end) if int("".join(str(int(char, 36)) for char in value[4:] + value[:4])) % 97 == 1 else None
+
+
 def find_personal_data(text: str) -> list[tuple[int, int, int]]:
     """Spans ``(index in KINDS, start, end)`` in code points, end exclusive, in that order.
 
@@ -66,7 +93,7 @@ def find_personal_data(text: str) -> list[tuple[int, int, int]]:
         if valid:
             spans.append((place, start, end))
 
-    for last, anchor in _anchors().iter(text):
+    for last, anchor in _anchors().iter(_lower(text)):
         if anchor == "@":
             start, least = last, behind[0]
             while start > least and _LOCAL.match(text, start - 1):
@@ -92,7 +119,11 @@ def find_personal_data(text: str) -> list[tuple[int, int, int]]:
                 read("login", last + 1, found.end() - 1, True)
         else:
             start = last + 1 - len(anchor)
-            if start >= behind[4] and not text[max(start - 1, 0):start].isalnum() and (found := _ACCOUNT.match(text, last + 1)):
+            if start < behind[4] or text[max(start - 1, 0):start].isalnum():
+                continue
+            if iban := find_iban(text, last + 1):
+                read("account", *iban, True)
+            elif found := _ACCOUNT.match(text, last + 1):
                 digits = sum(char.isdigit() for char in found[1])
                 read("account", found.start(1), found.end(1), 6 <= digits <= 30)
     return sorted(spans)

@@ -123,6 +123,16 @@ def test_personal_data_spans():
     assert not find_personal_data("0" * 10_000 + ".1.1.999")
 
 
+def test_account_numbers_behind_cues_of_any_case():
+    # Invented numbers and a bank's published sample IBAN.
+    for cue, number in [("IBAN:", "GB29 NWBK 6016 1331 9268 19"), ("iban", "GB29NWBK60161331926819"),
+                        ("Social Security Number", "000-12-3456"), ("Account Number:", "12345678"),
+                        ("PassPort No", "X1234567")]:
+        text = f"İ {cue} {number} BIC"
+        assert [text[a:b] for kind, a, b in find_personal_data(text) if kind == 4] == [number]
+    assert not [span for span in find_personal_data("IBAN: GB28 NWBK 6016 1331 9268 19") if span[0] == 4]
+
+
 def test_packing_round_trip(spark, texts):
     settings = PackingSettings(length=64)
     tokenizer = Tokenizer.from_file(settings.tokenizer)
