@@ -93,18 +93,23 @@ def _split(blocks: DataFrame, settings: MixSettings) -> DataFrame:
     return blocks
 
 
-def _plan(docs: DataFrame, keep: Sequence[str], settings: MixSettings) -> DataFrame:
-    """The plan of ``mix_sources`` with the columns ``keep`` of each document in ``row``."""
+def _sized(docs: DataFrame, keep: Sequence[str], settings: MixSettings) -> DataFrame:
+    """``row, key, source, size, cell`` of each document, ``row`` holding its columns ``keep``."""
     key = F.coalesce("doc_id", F.xxhash64("text"))
     spread = F.shiftrightunsigned(F.xxhash64(key, F.lit(settings.seed)), 48).cast("int")
-    sizes = store(docs.select(F.struct(*keep).alias("row"), key.alias("key"), "source",
-                              word_count(F.col("text")).alias("size"), spread.alias("cell")), "sizes")
+    return docs.select(F.struct(*keep).alias("row"), key.alias("key"), "source",
+                       word_count(F.col("text")).alias("size"), spread.alias("cell"))
+
+
+def _plan(rows: DataFrame, sizes: DataFrame, settings: MixSettings) -> DataFrame:
+    """The plan of ``mix_sources`` for ``rows``, whose other columns than ``row`` are stored in ``sizes``."""
     sources = store(source_targets(sizes, settings), "sources")
-    placed = (sizes.join(sources, sizes.source.eqNullSafe(sources.source))
-              .select("row", "key", "size", "cell", "number", "source_size", "target"))
-    edge = store(_last_pass(placed, sources), "edges")
+    same = F.col("source").eqNullSafe(F.col("known"))
+    known = sources.withColumnRenamed("source", "known")
+    edge = store(_last_pass(sizes.join(known, same).select("size", "cell", "number"), sources), "edges")
 
-    placed = placed.join(edge, "number")
+    placed = (rows.join(known, same).select("row", "key", "size", "cell", "number", "source_size", "target")
+              .join(edge, "number"))
     running = Window.partitionBy("number", "cell").orderBy("key", "size").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("size").over(running), F.lit(0))
     ending = placed.where("cell = edge").withColumn(
@@ -139,7 +144,8 @@ def mix_sources(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataF
     on the text where that is null, so reruns agree; a repeated doc_id is planned once for each
     row.  Other columns are ignored.
     """
-    return _plan(docs, ["doc_id"], settings).select("row.doc_id", "size", "source_size", "target", "taken", "copies")
+    sizes = store(_sized(docs, ["doc_id"], settings), "sizes")
+    return _plan(sizes, sizes, settings).select("row.doc_id", "size", "source_size", "target", "taken", "copies")
 
 
 def mixed_documents(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
@@ -147,7 +153,8 @@ def mixed_documents(docs: DataFrame, settings: MixSettings = MixSettings()) -> D
 
     A document taken in part keeps its first words, joined by spaces.
     """
-    taken = _plan(docs, docs.columns, settings).select("row", "key", "size", F.explode("copies").alias("copy"))
+    rows = _sized(docs, docs.columns, settings)
+    taken = _plan(rows, store(rows.drop("row"), "sizes"), settings).select("row", "key", "size", F.explode("copies").alias("copy"))
     words = F.filter(F.split("row.text", r"[\x20\x09-\x0D]+"), lambda word: word != "")
     text = F.when(F.col("copy.words") == F.col("size"), F.col("row.text")).otherwise(
         F.array_join(F.slice(words, 1, F.col("copy.words").cast("int")), " "))
