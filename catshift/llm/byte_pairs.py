@@ -2,8 +2,8 @@
 
 Texts are split into words, and each distinct word is merged once: a fold over its bytes joins,
 in every step, the neighbours whose joined bytes rank lowest.  The fold is a column expression
-with the ranks as a literal.  Blocks of texts then meet the merged words they need, so nothing
-that grows with the corpus is broadcast and each text crosses the network once.
+with the ranks as a literal.  Merged words then go to the blocks of texts that need them.  Texts
+travel once, compressed, and nothing that grows with the corpus is broadcast.
 """
 
 from __future__ import annotations
@@ -14,10 +14,14 @@ import os
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,12 +40,12 @@ _FIRST = 0x10000
 class TokenSettings:
     """``ranks`` is a file with a line for each token, its bytes in base64 and its rank; by
     default the multilingual one in the folder that TOKENIZER_DIR names.  Only the driver reads
-    it.  ``block_bytes`` is how much text shares one table of merged words."""
+    it.  ``block_chars`` is how much text shares its merged words."""
 
     ranks: str = field(
         default_factory=lambda: os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     pattern: str = WORD_PATTERN
-    block_bytes: int = 32 << 20
+    block_chars: int = 32 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -96,30 +100,21 @@ def merge_bytes(word: Column, ranks: dict[bytes, int]) -> Column:
     return F.transform(F.split(found, ""), lambda token: F.ascii(token) - _FIRST)
 
 
-def _distinct_words(texts: DataFrame, pattern: str) -> DataFrame:
-    """``block, word`` of ``texts`` (block, text), each word at least once for its block."""
-    held = 1 << 20
+def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """The texts of one task in runs of about ``size`` characters, each with the number of its block.
 
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find, words, count = regex.compile(pattern).findall, {}, 0
-
-        def rows() -> pa.RecordBatch:
-            blocks = np.repeat(np.array(list(words), np.int64), [len(found) for found in words.values()])
-            found = [word for group in words.values() for word in group]
-            return pa.RecordBatch.from_arrays([pa.array(blocks), pa.array(found, pa.string())], ["block", "word"])
-
-        for batch in batches:
-            for block, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                seen = words.setdefault(block, set())
-                count -= len(seen)
-                seen.update(find(text.as_py() or ""))
-                count += len(seen)
-                if count > held:
-                    yield rows()
-                    words, count = {}, 0
-        yield rows()
-
-    return texts.mapInArrow(split, "block long, word string").distinct()
+    The numbers depend on the rows of the task alone, so every pass over them finds the same.
+    """
+    block, held = TaskContext.get().partitionId() << 32, 0
+    for batch in batches:
+        start = 0
+        for row, length in enumerate(pc.fill_null(pc.utf8_length(batch.column(1)), 0).to_pylist(), 1):
+            held += length
+            if held >= size:
+                yield block, batch.slice(start, row - start)
+                block, held, start = block + 1, 0, row
+        if start < batch.num_rows:
+            yield block, batch.slice(start)
 
 
 def encode_texts(docs: DataFrame, settings: TokenSettings | None = None) -> DataFrame:
@@ -130,25 +125,43 @@ def encode_texts(docs: DataFrame, settings: TokenSettings | None = None) -> Data
     columns are ignored.
     """
     settings = settings or TokenSettings()
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = size // settings.block_bytes + 1
-    texts = docs.select(F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"), "doc_id", "text")
-    needed = _distinct_words(texts.select("block", "text"), settings.pattern)
-    words = store(needed.select("word").distinct().select(
-        "word", merge_bytes(F.col("word"), read_ranks(settings.ranks)).alias("ids")), "merged-words")
-
-    def look_up(texts: pa.Table, words: pa.Table) -> pa.Table:
+    docs = docs.select("doc_id", "text")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, texts in _blocks(batches, settings.block_chars):
+            packed = pa.BufferOutputStream()
+            with pa.ipc.new_stream(packed, texts.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_batch(texts)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([block]), pa.array([packed.getvalue().to_pybytes()], pa.binary())], ["block", "texts"])
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        find = regex.compile(settings.pattern).findall
+        for block, runs in groupby(_blocks(batches, settings.block_chars), itemgetter(0)):
+            words: set[str] = set()
+            for _, texts in runs:
+                for text in texts.column(1):
+                    words.update(find(text.as_py() or ""))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(words), block)), pa.array(list(words), pa.string())], ["block", "word"])
+
+    words = (docs.mapInArrow(split, "block long, word string")
+             .groupBy("word").agg(F.collect_list("block").alias("blocks"))
+             .select("blocks", "word", merge_bytes(F.col("word"), read_ranks(settings.ranks)).alias("ids"))
+             .select(F.explode("blocks").alias("block"), "word", "ids"))
+
+    def look_up(packed: pa.Table, words: pa.Table) -> pa.Table:
         find, known = regex.compile(settings.pattern).findall, {}
         for batch in words.select(["word", "ids"]).to_batches():
             bounds = np.asarray(batch.column(1).offsets).tolist()
             ids = np.asarray(batch.column(1).values, "<u4").tobytes()
             known.update(zip(batch.column(0).to_pylist(),
                              (ids[4 * start:4 * end] for start, end in zip(bounds, bounds[1:]))))
+        texts = pa.concat_tables(pa.ipc.open_stream(texts.as_py()).read_all() for texts in packed["texts"])
         tokens = (b"".join(map(known.__getitem__, find(text.as_py() or ""))) for text in texts["text"])
         return pa.table([texts["doc_id"], pa.array(tokens, pa.binary())], ["doc_id", "ids"])
 
-    needed = needed.join(words, "word").select("block", "word", "ids")
-    return (texts.groupBy("block").cogroup(needed.groupBy("block"))
+    return (docs.mapInArrow(pack, "block long, texts binary").groupBy("block").cogroup(words.groupBy("block"))
             .applyInArrow(look_up, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary"))
 
 

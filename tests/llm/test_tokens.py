@@ -13,7 +13,7 @@ SCHEMA = "doc_id long, text string, ids string, block string, word string"
 
 @pytest.fixture(scope="module")
 def settings():
-    return TokenSettings(block_bytes=2000)
+    return TokenSettings(block_chars=2000)
 
 
 @pytest.fixture(scope="module")
