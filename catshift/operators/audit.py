@@ -203,6 +203,26 @@ def resource_usage(current: DataFrame, interactions: DataFrame) -> DataFrame:
                          F.coalesce("principals", F.lit(0)).cast("bigint").alias("principals"))
 
 
+def daily_usage(interactions: DataFrame, resources: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """One row per UTC day and resource: ``day, resourceType, resourceName, checks`` and ``principals``,
+    a sketch of who made them that can be merged with those of other days."""
+    per_name = interactions.groupBy("resourceName", "day").agg(
+        F.count("*").alias("_checks"), F.hll_sketch_agg("principal", lg_config_k).alias("_principals"))
+    per = (attributed(per_name).groupBy("day", F.col("parentType").alias("resourceType"),
+                                        F.col("parentName").alias("resourceName"))
+           .agg(F.sum("_checks").cast("bigint").alias("checks"), F.hll_union_agg("_principals").alias("principals")))
+    return per.join(resources.select("resourceType", "resourceName"), ["resourceType", "resourceName"], "left_semi")
+
+
+def usage_for_period(daily: DataFrame, from_day: str | dt.date, to_day: str | dt.date) -> DataFrame:
+    """Per resource used between two UTC days, both included: exact checks and active days, and
+    about how many distinct principals, from the rows of :func:`daily_usage`."""
+    return (daily.where(F.col("day").between(F.lit(str(from_day)).cast("date"), F.lit(str(to_day)).cast("date")))
+            .groupBy("resourceType", "resourceName")
+            .agg(F.sum("checks").alias("checks"), F.count("*").alias("activeDays"),
+                 F.hll_sketch_estimate(F.hll_union_agg("principals")).cast("double").alias("approxPrincipals")))
+
+
 def unused_resources(current: DataFrame, interactions: DataFrame, as_of: str | dt.date,
                      days: int = 30) -> DataFrame:
     """Current resources with no check between ``as_of - days`` and ``as_of`` (UTC days), and

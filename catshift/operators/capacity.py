@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catshift import SOURCE_SYSTEM, TAG_TEMPLATE, TARGET_SYSTEM
+from catshift.sources.ordering import number_rows
 
 TARGET_SERVICE = "dataplex.apis.example"
 # Quotas that bound name matching (the lesser of the two) and target policy reads.
@@ -51,30 +52,46 @@ def quota_rates(quotas: DataFrame, percent: int = 20) -> DataFrame:
     return lanes.select("lane", "perSecondQuota", rate.alias("rate"))
 
 
-def regional_workload(unmapped: DataFrame, policy_plan: DataFrame,
-                      rates: DataFrame) -> DataFrame:
-    """Items, rate and minimum seconds per (stage, lane).
+def dispatch_items(unmapped: DataFrame, policy_plan: DataFrame, rates: DataFrame, *keep: str) -> DataFrame:
+    """One row per name lookup and policy read: ``stage, lane, rate`` and the columns to ``keep``.
 
     ``unmapped`` holds the resources still to match (``location``); ``policy_plan`` the planned
     policy reads (``resourceType, system, location``).  Source reads share the ``source`` lane at
     2 per second; target templates use ``us-central1``; target groups their location, with
     ``global`` folded into ``us-central1``.
     """
-    matching = unmapped.select(F.lit("NAME_MATCHING").alias("stage"),
-                               F.col("location").alias("lane"))
+    matching = unmapped.select(F.lit("NAME_MATCHING").alias("stage"), F.col("location").alias("lane"), *keep)
     policy_lane = (F.when(F.col("system") == F.lit(SOURCE_SYSTEM), F.lit("source"))
                    .when(F.col("resourceType") == F.lit(TAG_TEMPLATE), F.lit(DEFAULT_REGION))
                    .when(F.col("location") == F.lit("global"), F.lit(DEFAULT_REGION))
                    .otherwise(F.col("location")))
     reads = policy_plan.where(F.col("system").isin(SOURCE_SYSTEM, TARGET_SYSTEM)).select(
-        F.lit("POLICY_READS").alias("stage"), policy_lane.alias("lane"))
-    counts = matching.unionByName(reads).groupBy("stage", "lane").agg(
-        F.count("*").alias("items"))
+        F.lit("POLICY_READS").alias("stage"), policy_lane.alias("lane"), *keep)
     lane_rate = F.broadcast(rates.select(F.col("lane").alias("stage"),
                                          F.col("rate").alias("_quota_rate")))
-    joined = counts.join(lane_rate, "stage", "left")
     rate = F.when(F.col("lane") == F.lit("source"), F.lit(SOURCE_LANE_RATE)).otherwise(
         F.col("_quota_rate")).cast("bigint")
-    with_rate = joined.select("stage", "lane", "items", rate.alias("rate"))
-    return with_rate.select("stage", "lane", "items", "rate",
-                            F.expr("(items + rate - 1) div rate").alias("seconds"))
+    return (matching.unionByName(reads).join(lane_rate, "stage", "left")
+            .select("stage", "lane", rate.alias("rate"), *keep))
+
+
+def regional_workload(unmapped: DataFrame, policy_plan: DataFrame,
+                      rates: DataFrame) -> DataFrame:
+    """Items, rate and minimum seconds per (stage, lane); see :func:`dispatch_items`."""
+    counts = dispatch_items(unmapped, policy_plan, rates).groupBy("stage", "lane", "rate").agg(
+        F.count("*").alias("items"))
+    return counts.select("stage", "lane", "items", "rate",
+                         F.expr("(items + rate - 1) div rate").alias("seconds"))
+
+
+def schedule_dispatch(items: DataFrame) -> DataFrame:
+    """Give each of ``items`` (stage, lane, rate, resourceType, resourceName, system) the second in
+    which it starts, from 0: every lane works at its full rate and never above it.
+
+    Items are numbered over all lanes at once, so a lane with most of them is not sorted in one task.
+    """
+    line = number_rows(items, "stage", "lane", "resourceType", "resourceName", "system")
+    lanes = line.groupBy("stage", "lane").agg(F.min("number").alias("first"))
+    return line.join(lanes, ["stage", "lane"]).select(
+        "stage", "lane", "resourceType", "resourceName", "system",
+        F.expr("(number - first) div rate").alias("startSecond"))

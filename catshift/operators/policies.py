@@ -83,10 +83,9 @@ def collect_policies(plan: DataFrame, stored: DataFrame) -> DataFrame:
 def upsert_policies(stored: DataFrame | None, fresh: DataFrame) -> DataFrame:
     """The next version of the stored policies: of each key the newest read stays.
 
-    A planned read that found nothing has no time of its own and counts as read now.
+    A planned read that found nothing has no time of reading, so any real read replaces it.
     """
-    new = fresh.select("resourceName", "system",
-                       F.coalesce("readAt", F.current_timestamp()).alias("readAt"), "bindings")
+    new = fresh.select("resourceName", "system", "readAt", "bindings")
     if stored is None:
         return latest_policies(new)
     return latest_policies(stored.select("resourceName", "system", "readAt", "bindings")
@@ -128,6 +127,48 @@ def iam_policies_comparison(resources: DataFrame, stored: DataFrame) -> DataFram
                          "dataCatalogBindings", "dataplexBindings")
 
 
+COMPARED = ("resourceType", "resourceName", "dataplexResourceName")
+
+
+def refreshed_comparison(stored: DataFrame, resources: DataFrame, policy_reads: DataFrame, since: Column,
+                         ) -> tuple[DataFrame, DataFrame]:
+    """Bring a stored policy comparison up to date: ``(rows, changes)``.
+
+    ``stored`` is the comparison as of ``since``, ``resources`` the rows to compare now, and
+    ``policy_reads`` all reads that count now.  Only resources that are new or whose policy was read
+    after ``since`` are compared anew; all other rows are taken over.  ``changes`` has a row for each
+    resource that was ``ADDED``, ``REMOVED`` or ``CHANGED``, with its present bindings.
+    """
+    now = resources.select(*COMPARED).distinct()
+    read = policy_reads.where(F.col("readAt") > since).select("resourceName", "system").distinct()
+    source = read.where(F.col("system") == SOURCE_SYSTEM).select("resourceName", F.lit(True).alias("_source"))
+    target = read.where(F.col("system") == TARGET_SYSTEM).select(
+        F.col("resourceName").alias("dataplexResourceName"), F.lit(True).alias("_target"))
+    before = stored.select(*(F.col(name).alias(f"_{name}") for name in stored.columns), F.lit(True).alias("_stored"))
+    same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in COMPARED]
+    met = now.withColumn("_now", F.lit(True)).join(before, same, "full")
+    met = met.join(source, "resourceName", "left").join(target, "dataplexResourceName", "left")
+    touched = F.col("_stored").isNull() | F.coalesce("_source", "_target", F.lit(False))
+    old = [F.col(f"_{name}").alias(name) for name in stored.columns]
+
+    affected = met.where(F.col("_now") & touched)
+    names = (affected.select("resourceName", F.lit(SOURCE_SYSTEM).alias("system"))
+             .unionByName(affected.select(F.col("dataplexResourceName").alias("resourceName"),
+                                          F.lit(TARGET_SYSTEM).alias("system"))).distinct())
+    policies = latest_policies(policy_reads.join(names, ["resourceName", "system"], "left_semi"))
+    fresh = iam_policies_comparison(affected.select(*COMPARED), policies)
+    rows = met.where(F.col("_now") & ~touched).select(*old).unionByName(fresh)
+
+    compared = fresh.join(before, same, "left")
+    differs = ~(F.col("dataCatalogBindings").eqNullSafe(F.col("_dataCatalogBindings"))
+                & F.col("dataplexBindings").eqNullSafe(F.col("_dataplexBindings")))
+    change = F.when(F.col("_stored").isNull(), "ADDED").when(differs, "CHANGED")
+    removed = met.where(F.col("_now").isNull()).select(*old[:3], F.lit("REMOVED").alias("change"))
+    changes = compared.select(*COMPARED, change.alias("change"), "dataCatalogBindings", "dataplexBindings").where(
+        F.col("change").isNotNull())
+    return rows, changes.unionByName(removed, allowMissingColumns=True)
+
+
 def _trimmed(member: Column) -> Column:
     return F.regexp_replace(member, r"^\s+|\s+$", "")
 

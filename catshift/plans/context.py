@@ -9,11 +9,12 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catshift import ENTRY_GROUP, TAG_TEMPLATE
 from catshift.functions.audit import AuditFilter
 from catshift.operators import audit, discovery, names, policies
 from catshift.operators.scope import Scope, projects_in_scope
@@ -36,6 +37,10 @@ class Period:
 
 
 DEFAULT_PERIOD = Period()
+KINDS = (ENTRY_GROUP, TAG_TEMPLATE)
+#: On or after every export date, for readers that follow future-dated exports too.
+LAST_DATE = dt.date.max
+
 
 class MigrationContext:
     def __init__(self, spark: SparkSession, tables_dir: str, period: Period = DEFAULT_PERIOD,
@@ -46,6 +51,7 @@ class MigrationContext:
         self.period = period
         self.audit_filter = audit_filter
         self.landed_table = landed_table
+        self._dates: dict[str, dict[str, dt.date]] = {}
 
     def table(self, name: str) -> DataFrame:
         return self.export.table(name)
@@ -68,20 +74,32 @@ class MigrationContext:
         """Snapshot rows of one search date; only that date is read in full."""
         return discovery.catalog_resources(self.table("source_catalog"), self.projects, date)[0]
 
-    def current(self, as_of: dt.date | str | None = None) -> DataFrame:
-        """Snapshot rows at each kind's latest date on or before ``as_of``.
+    def current_dates(self, as_of: dt.date | str | None = None) -> dict[str, dt.date]:
+        """Each kind's latest date with snapshot rows on or before ``as_of``.
 
-        A first scan of names and dates alone finds the dates, which then limit the second.
+        The dates alone are read first; then one export at a time from the newest down, until
+        every kind is found.
         """
-        as_of = F.lit(str(as_of or self.period.as_of)).cast("date")
-        latest = (self.snapshots.where(F.col("createdAt") <= as_of)
-                  .groupBy("resourceType").agg(F.max("createdAt").alias("date")).collect())
-        wanted = F.lit(False)
-        for row in latest:
-            wanted |= (F.col("resourceType") == row["resourceType"]) & (F.col("createdAt") == row["date"])
-        dates = [row["date"] for row in latest]
-        exports = self.table("source_catalog").where(F.col("searchDate").isin(dates))
-        return discovery.catalog_resources(exports, self.projects)[0].where(wanted)
+        as_of = str(as_of or self.period.as_of)
+        if as_of not in self._dates:
+            exports = self.table("source_catalog").where(F.col("searchDate") <= F.lit(as_of).cast("date"))
+            dates = sorted((row[0] for row in exports.select("searchDate").distinct().collect()), reverse=True)
+            found: dict[str, dt.date] = {}
+            for date in dates:
+                kinds = self.snapshot_on(date).select("resourceType").distinct().collect()
+                found = {row[0]: date for row in kinds} | found
+                if len(found) == len(KINDS):
+                    break
+            self._dates[as_of] = found
+        return self._dates[as_of]
+
+    def current(self, as_of: dt.date | str | None = None) -> DataFrame:
+        """Snapshot rows at each kind's latest date on or before ``as_of``; no other date is read."""
+        dates = self.current_dates(as_of)
+        if len(set(dates.values())) == 1:
+            return self.snapshot_on(next(iter(dates.values())))
+        parts = [self.snapshot_on(date).where(F.col("resourceType") == kind) for kind, date in dates.items()]
+        return reduce(DataFrame.unionByName, parts) if parts else self.snapshots.limit(0)
 
     # views ------------------------------------------------------------------------------
     @cached_property
@@ -92,6 +110,14 @@ class MigrationContext:
     def templates_view(self) -> DataFrame:
         return names.tag_templates_view(self.snapshots, self.table("name_mappings"))
 
+    def groups_at(self, as_of: dt.date | str | None = None) -> DataFrame:
+        """The rows of ``groups_view`` at its latest date on or before ``as_of``."""
+        return names.entry_groups_view(self.current(as_of), self.table("name_mappings"))
+
+    def templates_at(self, as_of: dt.date | str | None = None) -> DataFrame:
+        """The rows of ``templates_view`` at its latest date on or before ``as_of``."""
+        return names.tag_templates_view(self.current(as_of), self.table("name_mappings"))
+
     # policies ---------------------------------------------------------------------------
     @cached_property
     def stored_policies(self) -> DataFrame:
@@ -99,7 +125,7 @@ class MigrationContext:
 
     @cached_property
     def comparison(self) -> DataFrame:
-        current = policies.current_resources(self.groups_view, self.templates_view)
+        current = policies.current_resources(self.groups_at(LAST_DATE), self.templates_at(LAST_DATE))
         return policies.iam_policies_comparison(current, self.stored_policies)
 
     # audit ------------------------------------------------------------------------------
@@ -130,5 +156,8 @@ class MigrationContext:
             raise ValueError("no project has an organization; pass a scope explicitly")
         return f"organizations/{orgs[0]['id']}"
 
-    def scoped_projects(self, scope: str) -> DataFrame:
+    def scoped_projects(self, scope: str | None) -> DataFrame:
+        """The projects of a scope, or all that lie in any scope if it is None."""
+        if scope is None:
+            return self.projects.where(F.size("ancestry") > 0).select("projectId", "projectNumber")
         return projects_in_scope(self.projects, Scope.parse(scope))

@@ -10,11 +10,12 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catshift import ENTRY_GROUP, SOURCE_SYSTEM, TAG_TEMPLATE, TARGET_SYSTEM
-from catshift.operators import (audit, discovery, migration, names, policies, scope,
+from catshift.functions.audit import utc_midnight
+from catshift.operators import (audit, discovery, history, migration, names, policies, scope,
                                 work_items)
 from catshift.plans.context import MigrationContext
 from catshift.sources import sinks
@@ -89,7 +90,7 @@ def find_resource_names(ctx: MigrationContext, ledger: str, as_of: dt.date | Non
     earlier = sinks.read_ledger(ctx.spark, ledger)
     if earlier is not None:
         recorded = recorded.unionByName(earlier.select(*recorded.columns))
-    found = names.find_resource_names(resources or ctx.snapshots, recorded, ctx.table("target_catalog"),
+    found = names.find_resource_names(resources or ctx.current(as_of), recorded, ctx.table("target_catalog"),
                                       as_of or ctx.period.as_of)
     stamped = found.withColumn("mappedAt", F.current_timestamp())
     return sinks.append_new(stamped, ledger, ["resourceType", "dataCatalogResourceName"],
@@ -99,7 +100,7 @@ def find_resource_names(ctx: MigrationContext, ledger: str, as_of: dt.date | Non
 
 # ----------------------------------------------------------------------------- policies
 
-def policy_plan(ctx: MigrationContext, scope_text: str, kinds=KINDS, systems=SYSTEMS,
+def policy_plan(ctx: MigrationContext, scope_text: str | None, kinds=KINDS, systems=SYSTEMS,
                 as_of: dt.date | None = None) -> tuple[DataFrame, DataFrame]:
     """(plan, rejects) of the policy reads a scope needs."""
     as_of = as_of or ctx.period.as_of
@@ -107,11 +108,11 @@ def policy_plan(ctx: MigrationContext, scope_text: str, kinds=KINDS, systems=SYS
     groups = templates = None
     rejects = []
     if ENTRY_GROUP in kinds:
-        groups, rej = scope.entry_groups_in_scope(ctx.groups_view, projects, systems, None,
+        groups, rej = scope.entry_groups_in_scope(ctx.groups_at(as_of), projects, systems, None,
                                                   as_of)
         rejects.append(rej.withColumn("resourceType", F.lit(ENTRY_GROUP)))
     if TAG_TEMPLATE in kinds:
-        templates, rej = scope.tag_templates_in_scope(ctx.templates_view, projects, systems,
+        templates, rej = scope.tag_templates_in_scope(ctx.templates_at(as_of), projects, systems,
                                                       None, as_of)
         rejects.append(rej.withColumn("resourceType", F.lit(TAG_TEMPLATE)))
     plan = policies.policy_read_plan(groups, templates, as_of)
@@ -121,7 +122,7 @@ def policy_plan(ctx: MigrationContext, scope_text: str, kinds=KINDS, systems=SYS
     return plan, all_rejects
 
 
-def fetch_policies(ctx: MigrationContext, out_dir: str, scope_text: str, kinds=KINDS,
+def fetch_policies(ctx: MigrationContext, out_dir: str, scope_text: str | None, kinds=KINDS,
                    systems=SYSTEMS, as_of: dt.date | None = None) -> DataFrame:
     """Collect the planned policies and write the next version of the stored policies.
 
@@ -141,6 +142,44 @@ def write_latest_policies(ctx: MigrationContext, out_dir: str) -> DataFrame:
     return sinks.write_version(ctx.stored_policies, _path(out_dir, "iam_policies"))
 
 
+def _compared_at(ctx: MigrationContext, date: dt.date | str) -> tuple[DataFrame, DataFrame, Column]:
+    """What the policy comparison of ``date`` rests on: its resources, the policy reads up to the end
+    of that UTC day, and this end."""
+    end = utc_midnight(F.date_add(F.lit(str(date)).cast("date"), 1))
+    mappings = ctx.table("name_mappings").where(F.col("mappedAt") < end)
+    current = ctx.current(date)
+    resources = policies.resources_as_of(names.entry_groups_view(current, mappings),
+                                         names.tag_templates_view(current, mappings), date)
+    return resources, ctx.table("policy_reads").where(F.col("readAt") < end), end
+
+
+def build_policy_comparison(ctx: MigrationContext, out_dir: str, date: dt.date | str) -> DataFrame:
+    """Store the policy comparison of ``date`` as a new version."""
+    resources, reads, _ = _compared_at(ctx, date)
+    keys = resources.select(*policies.COMPARED).distinct()
+    return sinks.write_version(policies.iam_policies_comparison(keys, policies.latest_policies(reads)),
+                               _path(out_dir, "iam_policies_comparison"))
+
+
+def refresh_policy_comparison(ctx: MigrationContext, out_dir: str, from_date: dt.date | str,
+                              to_date: dt.date | str) -> DataFrame:
+    """Bring the comparison in ``out_dir`` from one date to a later one; returns what changed.
+
+    The table is built first if there is none.  Only resources that changed between the dates are
+    compared anew, and the result equals a comparison built afresh.
+    """
+    table = _path(out_dir, "iam_policies_comparison")
+    stored = sinks.read_version(ctx.spark, table)
+    if stored is None:
+        stored = build_policy_comparison(ctx, out_dir, from_date)
+    resources, reads, _ = _compared_at(ctx, to_date)
+    since = utc_midnight(F.date_add(F.lit(str(from_date)).cast("date"), 1)) - F.expr("INTERVAL 1 MICROSECOND")
+    rows, changes = policies.refreshed_comparison(stored, sinks.materialize(resources, "compared"), reads, since)
+    changes = sinks.materialize(changes, "comparison-changes")
+    sinks.write_version(rows, table)
+    return changes
+
+
 # ------------------------------------------------------------------------------ reports
 
 REPORT_INPUTS = ("raw_audit_log", "source_catalog", "name_mappings", "policy_reads",
@@ -165,28 +204,50 @@ def refresh_analytics_reports(ctx: MigrationContext, out_dir: str) -> DataFrame:
     return ctx.spark.createDataFrame(counts, "report string, rowCount bigint")
 
 
+def maintain_resource_history(ctx: MigrationContext, out_dir: str, as_of: dt.date | str | None = None
+                              ) -> history.ResourceHistory:
+    """Extend the history in ``out_dir`` by every search date up to ``as_of`` that it lacks."""
+    kept = history.ResourceHistory(ctx.spark, _path(out_dir, "resource_history"))
+    last = kept.last_date() or dt.date.min
+    limit = F.lit(str(as_of or ctx.period.as_of)).cast("date")
+    dates = ctx.table("source_catalog").where(F.col("searchDate") <= limit).select("searchDate").distinct().collect()
+    for date in sorted(row[0] for row in dates):
+        if date > last:
+            kept.extend(ctx.snapshot_on(date), date)
+    return kept
+
+
+def store_daily_usage(ctx: MigrationContext, out_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
+    """Store one usage summary per UTC day and current resource; days summarised again are replaced."""
+    table = _path(out_dir, "daily_usage")
+    daily = audit.daily_usage(ctx.interactions, ctx.current(as_of))
+    (daily.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day").parquet(table))
+    return ctx.spark.read.schema(daily.schema).parquet(table)
+
+
 # ---------------------------------------------------------------------------- migration
 
-def _in_scope_rows(ctx: MigrationContext, scope_text: str, kinds, systems, name_from,
+def _in_scope_rows(ctx: MigrationContext, scope_text: str | None, kinds, systems, name_from,
                    as_of) -> tuple[DataFrame | None, DataFrame | None]:
     projects = ctx.scoped_projects(scope_text)
     groups = templates = None
     if ENTRY_GROUP in kinds:
-        groups = scope.entry_groups_in_scope(ctx.groups_view, projects, systems, name_from,
+        groups = scope.entry_groups_in_scope(ctx.groups_at(as_of), projects, systems, name_from,
                                              as_of)[0]
     if TAG_TEMPLATE in kinds:
-        templates = scope.tag_templates_in_scope(ctx.templates_view, projects, systems,
+        templates = scope.tag_templates_in_scope(ctx.templates_at(as_of), projects, systems,
                                                  name_from, as_of)[0]
     return groups, templates
 
 
-def transfer_plan(ctx: MigrationContext, scope_text: str, kinds=KINDS,
+def transfer_plan(ctx: MigrationContext, scope_text: str | None, kinds=KINDS,
                   as_of: dt.date | None = None) -> DataFrame:
     return migration.work_list(*_in_scope_rows(ctx, scope_text, kinds, (SOURCE_SYSTEM,),
                                                SOURCE_SYSTEM, as_of or ctx.period.as_of))
 
 
-def cleanup_plan(ctx: MigrationContext, scope_text: str, kinds=KINDS,
+def cleanup_plan(ctx: MigrationContext, scope_text: str | None, kinds=KINDS,
                  as_of: dt.date | None = None) -> DataFrame:
     return migration.work_list(*_in_scope_rows(ctx, scope_text, kinds, (TARGET_SYSTEM,),
                                                SOURCE_SYSTEM, as_of or ctx.period.as_of))
@@ -194,7 +255,8 @@ def cleanup_plan(ctx: MigrationContext, scope_text: str, kinds=KINDS,
 
 def publish_plan(ctx: MigrationContext, scope_text: str,
                  plan_date: dt.date | None = None) -> DataFrame:
-    private = scope.private_templates_in_scope(ctx.snapshots, ctx.scoped_projects(scope_text),
+    private = scope.private_templates_in_scope(ctx.current(plan_date or ctx.period.plan_date),
+                                               ctx.scoped_projects(scope_text),
                                                plan_date or ctx.period.plan_date)
     return migration.publish_work_list(private)
 
@@ -235,13 +297,13 @@ def publish_private_templates(ctx: MigrationContext, out_dir: str, scope_text: s
     return _apply(ctx, out_dir, "PUBLISH", plan, migration.apply_publish, as_of)
 
 
-def transfer_resources(ctx: MigrationContext, out_dir: str, scope_text: str, kinds=KINDS,
+def transfer_resources(ctx: MigrationContext, out_dir: str, scope_text: str | None, kinds=KINDS,
                        plan_date=None, as_of=None) -> DataFrame:
     plan = transfer_plan(ctx, scope_text, kinds, plan_date or ctx.period.plan_date)
     return _apply(ctx, out_dir, "TRANSFER", plan, migration.apply_transfer, as_of)
 
 
-def clean_up_resources(ctx: MigrationContext, out_dir: str, scope_text: str, kinds=KINDS,
+def clean_up_resources(ctx: MigrationContext, out_dir: str, scope_text: str | None, kinds=KINDS,
                        plan_date=None, as_of=None) -> DataFrame:
     plan = cleanup_plan(ctx, scope_text, kinds, plan_date or ctx.period.plan_date)
     return _apply(ctx, out_dir, "CLEANUP", plan, migration.apply_cleanup, as_of)

@@ -11,14 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catshift.operators import (audit, capacity, discovery, migration, names, policies,
-                                readiness, scope, snapshots, work_items)
+from catshift import ENTRY_GROUP, TAG_TEMPLATE
+from catshift.operators import (audit, capacity, discovery, groups, history, migration, names, policies,
+                                readiness, scope, scope_ranges, snapshots, work_items)
 from catshift.plans import jobs, replay
-from catshift.plans.context import MigrationContext
+from catshift.plans.context import LAST_DATE, MigrationContext
 from catshift.session import work_folder
 from catshift.sources import sinks
 from catshift.sources.tables import table_path
 from catshift.streaming import audit_stream
+from catshift.streaming.transfer_warnings import TransferWarnings
 
 
 def _ctx(spark: SparkSession, tables_dir: str) -> MigrationContext:
@@ -168,26 +170,26 @@ def tag_templates_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unmapped_entry_groups(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Latest entry groups without a recorded target name."""
     ctx = _ctx(spark, tables_dir)
-    return names.unmapped_entry_groups(ctx.groups_view, as_of or ctx.period.as_of)
+    return names.unmapped_entry_groups(ctx.groups_at(as_of), as_of or ctx.period.as_of)
 
 
 def unmapped_tag_templates(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Latest public tag templates without a recorded target name."""
     ctx = _ctx(spark, tables_dir)
-    return names.unmapped_tag_templates(ctx.templates_view, as_of or ctx.period.as_of)
+    return names.unmapped_tag_templates(ctx.templates_at(as_of), as_of or ctx.period.as_of)
 
 
 def match_entry_groups(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Best existing target name of each unmapped entry group."""
     ctx = _ctx(spark, tables_dir)
-    unmapped = names.unmapped_entry_groups(ctx.groups_view, as_of or ctx.period.as_of)
+    unmapped = names.unmapped_entry_groups(ctx.groups_at(as_of), as_of or ctx.period.as_of)
     return names.match_entry_groups(unmapped, ctx.table("target_catalog"))
 
 
 def match_tag_templates(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Best target aspect type (with a transfer status) of each unmapped public template."""
     ctx = _ctx(spark, tables_dir)
-    unmapped = names.unmapped_tag_templates(ctx.templates_view, as_of or ctx.period.as_of)
+    unmapped = names.unmapped_tag_templates(ctx.templates_at(as_of), as_of or ctx.period.as_of)
     return names.match_tag_templates(unmapped, ctx.table("target_catalog"))
 
 
@@ -224,6 +226,11 @@ def latest_catalog_snapshot(spark: SparkSession, tables_dir: str, as_of=None) ->
                                              as_of or ctx.period.as_of)
 
 
+def resource_history(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Each resource's states as dated intervals, from all search dates up to as_of."""
+    return jobs.maintain_resource_history(_ctx(spark, tables_dir), work_folder(spark, "history"), as_of).intervals()
+
+
 def migration_progress(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Per snapshot date and kind: totals, mapped, private, transferred and its change."""
     ctx = _ctx(spark, tables_dir)
@@ -287,6 +294,12 @@ def plan_resource_searches(spark: SparkSession, tables_dir: str, search_date=Non
 
 # ------------------------------------------------------------------------------- scope
 
+def label_scopes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Organizations, folders and projects numbered so that each scope is a range of numbers."""
+    ctx = _ctx(spark, tables_dir)
+    return scope_ranges.label_scopes(ctx.projects, ctx.table("folder_tree"))
+
+
 def projects_in_scope(spark: SparkSession, tables_dir: str, scope_text=None) -> DataFrame:
     """Projects under an organization, folder or project scope."""
     ctx = _ctx(spark, tables_dir)
@@ -298,7 +311,7 @@ def entry_groups_in_scope(spark: SparkSession, tables_dir: str, scope_text=None,
     """Distinct mapped entry groups in scope, addressed by the chosen system's name."""
     ctx = _ctx(spark, tables_dir)
     projects = ctx.scoped_projects(_scope(ctx, scope_text))
-    return scope.entry_groups_in_scope(ctx.groups_view, projects, systems, name_from,
+    return scope.entry_groups_in_scope(ctx.groups_at(as_of), projects, systems, name_from,
                                        as_of or ctx.period.as_of)[0]
 
 
@@ -307,7 +320,7 @@ def tag_templates_in_scope(spark: SparkSession, tables_dir: str, scope_text=None
     """Distinct mapped tag templates in scope, with public flag and chosen name."""
     ctx = _ctx(spark, tables_dir)
     projects = ctx.scoped_projects(_scope(ctx, scope_text))
-    return scope.tag_templates_in_scope(ctx.templates_view, projects, systems, name_from,
+    return scope.tag_templates_in_scope(ctx.templates_at(as_of), projects, systems, name_from,
                                         as_of or ctx.period.as_of)[0]
 
 
@@ -316,7 +329,7 @@ def private_templates_in_scope(spark: SparkSession, tables_dir: str, scope_text=
     """Distinct private tag templates in scope."""
     ctx = _ctx(spark, tables_dir)
     projects = ctx.scoped_projects(_scope(ctx, scope_text))
-    return scope.private_templates_in_scope(ctx.snapshots, projects,
+    return scope.private_templates_in_scope(ctx.current(as_of), projects,
                                             as_of or ctx.period.as_of)
 
 
@@ -348,7 +361,7 @@ def latest_policies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def current_resources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest rows of both views, tagged by kind."""
     ctx = _ctx(spark, tables_dir)
-    return policies.current_resources(ctx.groups_view, ctx.templates_view)
+    return policies.current_resources(ctx.groups_at(LAST_DATE), ctx.templates_at(LAST_DATE))
 
 
 def iam_policies_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -360,7 +373,7 @@ def iam_policies_comparison_as_of(spark: SparkSession, tables_dir: str,
                                   as_of=None) -> DataFrame:
     """The policy comparison for the resources of the latest snapshot on or before as_of."""
     ctx = _ctx(spark, tables_dir)
-    resources = policies.resources_as_of(ctx.groups_view, ctx.templates_view,
+    resources = policies.resources_as_of(ctx.groups_at(as_of), ctx.templates_at(as_of),
                                          as_of or ctx.period.as_of)
     return policies.iam_policies_comparison(resources, ctx.stored_policies)
 
@@ -381,6 +394,18 @@ def policy_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return policies.policy_diff(_ctx(spark, tables_dir).comparison)
 
 
+def refresh_policy_comparison(spark: SparkSession, tables_dir: str, from_date=None, to_date=None) -> DataFrame:
+    """Bring a stored policy comparison to a later date; the resources whose comparison changed."""
+    ctx = _ctx(spark, tables_dir)
+    return jobs.refresh_policy_comparison(ctx, work_folder(spark, "comparison"), from_date or ctx.period.plan_date,
+                                          to_date or ctx.period.run_date)
+
+
+def grant_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who held which role on which resource and when, from all policy reads."""
+    return history.grant_history(_ctx(spark, tables_dir).table("policy_reads"))
+
+
 def principal_access_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per member: resources where all its grants are lost, and its lost grants."""
     return policies.principal_access_loss(policies.policy_diff(_ctx(spark, tables_dir)
@@ -403,6 +428,14 @@ def plan_transfer(spark: SparkSession, tables_dir: str, scope_text=None, kinds=j
     return jobs.write_plan(plan, work_folder(spark, "plans"), "transfer")
 
 
+def plan_transfer_waves(spark: SparkSession, tables_dir: str, scope_text=None, as_of=None,
+                        max_items: int = 100) -> DataFrame:
+    """The transfer plan in waves of limited size that keep resources with a shared target together."""
+    ctx = _ctx(spark, tables_dir)
+    return groups.transfer_waves(jobs.transfer_plan(ctx, scope_text, jobs.KINDS, as_of),
+                                 groups.shared_target_groups(ctx.table("name_mappings")), max_items)
+
+
 def plan_cleanup(spark: SparkSession, tables_dir: str, scope_text=None, kinds=jobs.KINDS,
                  as_of=None) -> DataFrame:
     """Reviewable clean-up work list, also written as JSON lines."""
@@ -497,6 +530,22 @@ def resource_usage(spark: SparkSession, tables_dir: str, as_of=None) -> DataFram
     return audit.resource_usage(ctx.current(as_of), ctx.interactions)
 
 
+def usage_for_period(spark: SparkSession, tables_dir: str, from_day="2026-12-01", to_day="2026-12-31") -> DataFrame:
+    """Checks, active days and estimated principals per resource over a range of days, from stored
+    daily summaries."""
+    daily = jobs.store_daily_usage(_ctx(spark, tables_dir), work_folder(spark, "usage"))
+    return audit.usage_for_period(daily, from_day, to_day)
+
+
+def warn_calls_after_transfer(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Audit entries and catalog exports streamed into warnings about calls after a transfer."""
+    ctx = _ctx(spark, tables_dir)
+    live = TransferWarnings(spark, work_folder(spark, "warnings"), ctx.projects, as_of or ctx.period.as_of)
+    live.run(audit_stream.arrivals(spark, table_path(tables_dir, "raw_audit_log")), live.add_calls, "calls")
+    live.run(audit_stream.arrivals(spark, table_path(tables_dir, "source_catalog")), live.add_exports, "exports")
+    return live.warnings()
+
+
 def unused_resources(spark: SparkSession, tables_dir: str, as_of=None, days: int = 30
                      ) -> DataFrame:
     """Current resources without checks in the last ``days`` days."""
@@ -533,19 +582,34 @@ def quota_rates(spark: SparkSession, tables_dir: str, percent: int = 20) -> Data
     return capacity.quota_rates(_ctx(spark, tables_dir).table("quotas"), percent)
 
 
+def _dispatched(ctx: MigrationContext, scope_text: str | None, as_of) -> tuple[DataFrame, DataFrame]:
+    """The resources still to match and the policy reads still to do."""
+    as_of = as_of or ctx.period.as_of
+    columns = (F.col("resourceName"), F.lit(None).cast("string").alias("system"), F.col("location"))
+    unmapped = (names.unmapped_entry_groups(ctx.groups_at(as_of), as_of)
+                .select(F.lit(ENTRY_GROUP).alias("resourceType"), *columns)
+                .unionByName(names.unmapped_tag_templates(ctx.templates_at(as_of), as_of)
+                             .select(F.lit(TAG_TEMPLATE).alias("resourceType"), *columns)))
+    return unmapped, jobs.policy_plan(ctx, scope_text, jobs.KINDS, jobs.SYSTEMS, as_of)[0]
+
+
 def regional_workload(spark: SparkSession, tables_dir: str, percent: int = 20, scope_text=None,
                       as_of=None) -> DataFrame:
     """Items, rate and minimum seconds per dispatch lane."""
     ctx = _ctx(spark, tables_dir)
-    as_of = as_of or ctx.period.as_of
-    unmapped = (names.unmapped_entry_groups(ctx.groups_view, as_of).select("location")
-                .unionByName(names.unmapped_tag_templates(ctx.templates_view, as_of)
-                             .select("location")))
-    plan, _ = jobs.policy_plan(ctx, _scope(ctx, scope_text), jobs.KINDS, jobs.SYSTEMS, as_of)
-    return capacity.regional_workload(unmapped, plan,
+    return capacity.regional_workload(*_dispatched(ctx, _scope(ctx, scope_text), as_of),
                                       capacity.quota_rates(ctx.table("quotas"), percent))
 
 
+def schedule_dispatch(spark: SparkSession, tables_dir: str, percent: int = 20, scope_text=None,
+                      as_of=None) -> DataFrame:
+    """The second in which each name lookup and policy read starts, within the rate of its lane."""
+    ctx = _ctx(spark, tables_dir)
+    items = capacity.dispatch_items(*_dispatched(ctx, scope_text, as_of), capacity.quota_rates(ctx.table("quotas"), percent),
+                                    "resourceType", "resourceName", "system")
+    return capacity.schedule_dispatch(items)
+
+
 # --------------------------------------------------------------------------- work items
 
 def validate_work_items(spark: SparkSession, tables_dir: str) -> DataFrame:

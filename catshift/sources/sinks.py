@@ -85,16 +85,41 @@ def read_ledger(spark: SparkSession, path: str) -> DataFrame | None:
     return None if ledger is None else ledger.drop("appendId")
 
 
-def _versions(spark: SparkSession, folder: str) -> dict[int, bool]:
-    """The versions of a table, and whether each was written completely."""
+def _parts(spark: SparkSession, folder: str, key: str) -> dict[str, bool]:
+    """The values of ``key`` among the partition folders of a table, and whether each was written
+    completely.  Only the folder is listed; no file is opened."""
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
     path = hadoop.Path(folder)
     files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not files.exists(path):
         return {}
     found = [entry.getPath() for entry in files.listStatus(path)]
-    return {int(entry.getName().removeprefix("version=")): files.exists(hadoop.Path(entry, "_SUCCESS"))
-            for entry in found if entry.getName().startswith("version=")}
+    return {entry.getName().removeprefix(f"{key}="): files.exists(hadoop.Path(entry, "_SUCCESS"))
+            for entry in found if entry.getName().startswith(f"{key}=")}
+
+
+def stored_dates(spark: SparkSession, folder: str, date_col: str = "createdAt") -> list[dt.date]:
+    """The dates that ``write_snapshot`` completed in a table, in order."""
+    return sorted(dt.date.fromisoformat(date) for date, done in _parts(spark, folder, date_col).items() if done)
+
+
+def read_snapshot(spark: SparkSession, path: str, schema: str, as_of: dt.date | str | None = None,
+                  date_col: str = "createdAt") -> DataFrame | None:
+    """The rows of a table's newest date on or before ``as_of``, or None if there is no such date.
+
+    The date comes from the names of the partitions; only that one is read, as ``schema`` declares.
+    """
+    limit = dt.date.fromisoformat(str(as_of)) if as_of else dt.date.max
+    dates = [date for date in stored_dates(spark, path, date_col) if date <= limit]
+    if not dates:
+        return None
+    return spark.read.schema(schema).parquet(f"{path.rstrip('/')}/{date_col}={dates[-1]}").withColumn(
+        date_col, F.lit(dates[-1]))
+
+
+def _versions(spark: SparkSession, folder: str) -> dict[int, bool]:
+    """The versions of a table, and whether each was written completely."""
+    return {int(version): done for version, done in _parts(spark, folder, "version").items()}
 
 
 def read_version(spark: SparkSession, folder: str) -> DataFrame | None:

@@ -238,13 +238,13 @@ def backfill_audit_days(raw: DataFrame, landed_table: str, from_day: str | dt.da
     spark = raw.sparkSession
     rows = ingest_audit_log(raw.where(in_range(utc_day(F.col("timestamp")))), audit_filter)
     before = _read_or_none(spark, landed_table)
+    old = set() if before is None else {
+        row["day"] for row in before.where(in_range(F.col("day"))).select("day").distinct().collect()}
     (rows.select(*LANDED_COLUMNS).hint("rebalance", "day").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(landed_table))
-    if before is not None:
-        old = {row["day"] for row in before.where(in_range(F.col("day"))).select("day").distinct().collect()}
-        new = {row["day"] for row in rows.select("day").distinct().collect()} if old else set()
-        for day in sorted(old - new):
-            (rows.limit(0).select(*LANDED_COLUMNS).drop("day").write.mode("overwrite")
-             .parquet(f"{landed_table.rstrip('/')}/day={day}"))
+    new = {row["day"] for row in rows.select("day").distinct().collect()} if old else set()
+    for day in sorted(old - new):
+        (rows.limit(0).select(*LANDED_COLUMNS).drop("day").write.mode("overwrite")
+         .parquet(f"{landed_table.rstrip('/')}/day={day}"))
     landed = spark.read.parquet(landed_table).where(in_range(F.col("day")))
     return landed.groupBy("day").agg(F.count_distinct("insertId").alias("entries"))
