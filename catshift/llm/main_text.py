@@ -8,6 +8,7 @@ text of the same kind or few links make up the article.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -32,6 +33,10 @@ FURNITURE = re.compile(
     r"(?<![a-z])(ads?|advert[a-z]*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|"
     r"nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|respond|share|sidebar|social|sponsor[a-z]*|"
     r"subscribe)(?![a-z])")
+#: Those that also name sections of articles, as in related-work; there text decides.
+DOUBTFUL = frozenset("menu related share social".split())
+#: Characters from which a section of an article with such a name belongs to it.
+ENOUGH_TEXT = 80
 #: Share of linked characters up to which text beside the best container belongs to the article.
 FEW_LINKS = 0.25
 _ENDS_PARAGRAPH = BLOCKS - {"body", "html"}
@@ -43,8 +48,10 @@ class _Page(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.parents, self.tags, self.dropped, self.marked = [-1], ["html"], [False], [False]
+        self.parents, self.tags, self.dropped, self.marks = [-1], ["html"], [False], [""]
+        self.article = [-1]
         self.open = [0]
+        self.open_tags = Counter(["html"])
         self.blocks: list[tuple[int, str, int]] = []
         self.text: list[str] = []
         self.linked = 0
@@ -64,6 +71,7 @@ class _Page(HTMLParser):
     def close_up_to(self, place: int) -> None:
         if any(self.tags[i] in BLOCKS for i in self.open[place:]):
             self.flush()
+        self.open_tags.subtract(self.tags[i] for i in self.open[place:])
         del self.open[place:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -86,17 +94,21 @@ class _Page(HTMLParser):
             return
         inside = self.open[-1]
         marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
-        in_article = any(self.tags[i] in ("article", "main") for i in self.open)
+        article = self.article[inside]
         hidden = any(name == "hidden" for name, _ in attrs)
         self.parents.append(inside)
         self.tags.append(tag)
         marked = bool(marks and FURNITURE.search(marks))
-        self.marked.append(marked)
-        self.dropped.append(self.dropped[inside] or tag in DROPPED or hidden or (tag == "header" and not in_article)
+        self.marks.append(marks if marked else "")
+        self.article.append(len(self.tags) - 1 if tag in ("article", "main") else article)
+        self.open_tags[tag] += 1
+        self.dropped.append(self.dropped[inside] or tag in DROPPED or hidden or (tag == "header" and article < 0)
                             or (marked and tag not in BLOCKS))
         self.open.append(len(self.tags) - 1)
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.open_tags[tag]:
+            return
         for place in range(len(self.open) - 1, 0, -1):
             if self.tags[self.open[place]] == tag:
                 self.close_up_to(place)
@@ -113,31 +125,45 @@ def _worth(text: str) -> float:
     return 1 + text.count(",") + len(text) / 100
 
 
+def _sums(page: _Page, blocks: list[tuple[int, float]]) -> list[float]:
+    """For each element the sum over the ``blocks`` (element, number) in it.  Elements come after the
+    one around them, so one pass from the last to the first is enough."""
+    sums = [0.0] * len(page.tags)
+    for element, number in blocks:
+        sums[element] += number
+    for element in range(len(sums) - 1, 0, -1):
+        sums[page.parents[element]] += sums[element]
+    return sums
+
+
+def _only_furniture(marks: str) -> bool:
+    """Whether one of the names says nothing else, as cookie-notice does and has-sidebar does not."""
+    return any(FURNITURE.search(name) and not FURNITURE.sub("", name).strip("-_0123456789") for name in marks.split())
+
+
 def _without_furniture(page: _Page) -> list[tuple[int, str, int]]:
     """The text blocks outside of elements whose class, id or role marks them as furniture.
 
-    A mark does not count on an element that holds most of the articles' text, or most of the
-    page's text if it has no article: wrappers are often named after what stands beside the text.
+    A mark that says something else too does not count on an element that holds most of the articles'
+    text, or most of the page's text if it has no article, unless that is mostly links: wrappers are often
+    named after what stands beside the text.  Nor does a doubtful one count on a longer section of an article with few links.
     """
-    if not any(page.marked):
+    if not any(page.marks):
         return page.blocks
-    found = []
-    for block in page.blocks:
-        marks, articles, element = [], [], block[0]
-        while element >= 0:
-            if page.tags[element] in ("article", "main"):
-                articles.append(element)
-            elif page.marked[element] and page.tags[element] not in ("body", "html"):
-                marks.append(element)
-            element = page.parents[element]
-        found.append((block, marks, bool(articles) and not page.marked[articles[0]]))
-    counted = [row for row in found if row[2]] or found
-    total, held = 0.0, {}
-    for (_, text, _), marks, _ in counted:
-        total += _worth(text)
-        for element in marks:
-            held[element] = held.get(element, 0) + _worth(text)
-    return [block for block, marks, _ in found if all(2 * held.get(element, 0) > total for element in marks)]
+    counted = [(holder, _worth(text)) for holder, text, _ in page.blocks
+               if page.article[holder] >= 0 and not page.marks[page.article[holder]]]
+    held = _sums(page, counted or [(holder, _worth(text)) for holder, text, _ in page.blocks])
+    size = _sums(page, [(holder, len(text)) for holder, text, _ in page.blocks])
+    linked = _sums(page, [(holder, links) for holder, _, links in page.blocks])
+    dropped = [False] * len(page.tags)
+    for element, marks in enumerate(page.marks[1:], 1):
+        dropped[element] = dropped[page.parents[element]]
+        if marks and page.tags[element] not in ("body", "html") and not dropped[element]:
+            section = (page.article[page.parents[element]] >= 0 and set(FURNITURE.findall(marks)) <= DOUBTFUL
+                       and size[element] >= ENOUGH_TEXT and linked[element] <= FEW_LINKS * size[element])
+            dropped[element] = _only_furniture(marks) or not (
+                section or (2 * held[element] > held[0] and 2 * linked[element] <= size[element]))
+    return [block for block in page.blocks if not dropped[block[0]]]
 
 
 def extract_main_text(html: str) -> str:
@@ -152,29 +178,34 @@ def extract_main_text(html: str) -> str:
     blocks = _without_furniture(page)
     if not blocks:
         return ""
-    points: dict[int, float] = {}
-    size: dict[int, int] = {}
-    linked: dict[int, int] = {}
-    for holder, text, links in blocks:
-        worth, share, element = _worth(text), 1.0, holder
-        while element >= 0:
-            if element != holder or page.tags[holder] in ("div", "section", "article", "main", "td", "html", "body"):
-                points[element] = points.get(element, 0) + worth * share
-                share /= 2
-            size[element] = size.get(element, 0) + len(text)
-            linked[element] = linked.get(element, 0) + links
-            element = page.parents[element]
-    score = {i: value * (1 - linked[i] / size[i]) for i, value in points.items()}
+    size = _sums(page, [(holder, len(text)) for holder, text, _ in blocks])
+    linked = _sums(page, [(holder, links) for holder, _, links in blocks])
+    own, passed = [0.0] * len(page.tags), [0.0] * len(page.tags)
+    for holder, text, _ in blocks:
+        own[holder] += _worth(text)
+    score: dict[int, float] = {}
+    for element in range(len(page.tags) - 1, -1, -1):
+        # Text in a paragraph counts in full for the element around it, and half as much each step on.
+        holds = page.tags[element] in ("div", "section", "article", "main", "td", "html", "body")
+        points = passed[element] + (own[element] if holds else 0)
+        if points:
+            score[element] = points * (1 - linked[element] / size[element])
+        if element:
+            passed[page.parents[element]] += points / 2 + (0 if holds else own[element])
     best = max(score, key=lambda i: (score[i], -i))
-    around = best
-    while around > 0 and page.tags[around] not in ("article", "main"):
-        around = page.parents[around]
-    best = around if around > 0 else best
+    articles = [i for i in score if page.article[i] == i and page.article[page.parents[i]] < 0]
+    if page.article[best] >= 0:
+        best = page.article[best]
+    elif 2 * sum(size[i] for i in articles) > size[0]:
+        best = max(articles, key=lambda i: (score[i], -i))
     chosen, beside = {best}, -1
-    if page.tags[best] not in ("article", "main"):
+    if page.tags[best] != "main":
         beside = page.parents[best]
-        chosen |= {i for i in size if page.parents[i] == beside
+        alone = page.tags[best] == "article" and page.tags[beside] in ("body", "html")
+        chosen |= {i for i, parent in enumerate(page.parents) if parent == beside and size[i]
+                   and (page.tags[i] == "article" or not alone)
                    and (linked[i] <= FEW_LINKS * size[i] or score.get(i, 0) >= 0.2 * score[best])}
+        beside = -1 if alone else beside
     kept, inside = [], {-1: False}
     for holder, text, links in blocks:
         trail, element = [], holder

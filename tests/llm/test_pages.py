@@ -1,5 +1,7 @@
 """Page operators on small made-up pages and URLs."""
 
+import time
+
 from catshift.llm.main_text import extract_main_text, main_texts
 from catshift.llm.url_filter import filter_urls
 
@@ -40,6 +42,34 @@ def test_wrappers_named_after_furniture_keep_their_article():
     assert extract_main_text(f"<article><p>Text</p><div id='comments'>{replies}</div></article>") == "Text"
 
 
+def test_title_and_further_articles_beside_an_article():
+    page = "<main><h1>Title</h1><p>Lead</p><article><p>One, two.</p></article><article><p>Three.</p></article></main>"
+    assert extract_main_text(page) == "Title\nLead\nOne, two.\nThree."
+    assert extract_main_text("<body><p>Site</p><article><p>One, two.</p></article><article><p>Three.</p></article>") == "One, two.\nThree."
+
+
+def test_sections_named_like_furniture():
+    work = "Earlier studies of the same rivers found that floods had become more common."
+    page = "<article><p>Text</p><section class='{}'><p>{}</p></section></article>"
+    for name in ("related-work", "social-history"):
+        assert extract_main_text(page.format(name, work + " More.")) == f"Text\n{work} More."
+    assert extract_main_text(page.format("related-posts", f"<a href='x'>{work}</a>" * 2)) == "Text"
+    for name in ("cookie-notice", "ad", "comments", "advert banner"):
+        assert extract_main_text(page.format(name, work * 2)) == "Text"
+        assert extract_main_text(f"<body><div class='{name}'><p>{work}</p></div></body>") == ""
+
+
+def test_deep_pages_take_linear_time():
+    start = time.process_time()
+    assert extract_main_text("<div>x" * 100_000).count("x") == 100_000
+    assert extract_main_text("<div>" * 50_000 + "x</b>" * 50_000)
+    assert time.process_time() - start < 30
+
+
+def test_no_pages_give_no_texts(spark):
+    assert main_texts(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, "u", None, "x"), (2, None, "<p>é</p>", "x"), (2, None, "<p>é</p>", "x")],
                                   "page_id long, url string, html string, text string")
