@@ -40,7 +40,7 @@ _IP = re.compile(r"([0-9]++)\.([0-9]+)\.([0-9]+)\.([0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _ACCOUNT = re.compile(r"[\x20:#.=]{1,3}([A-Za-z]{0,2}[0-9][A-Za-z0-9]*+(?:[\x20-][A-Z0-9]*[0-9][A-Z0-9]*+){0,8})(?![A-Za-z0-9])")
-_IBAN = re.compile(r"[\x20:#.=]{1,3}([A-Za-z]{2}[0-9]{2}(?:[\x20-]?[A-Za-z0-9]){11,})")
+_IBAN = re.compile(r"[\x20:#.=]{1,3}([A-Za-z]{2}[0-9]{2}(?:[\x20-]?[A-Za-z0-9]){11,29})")
 _LOGIN = re.compile(r"[^\s/@:]+:[^\s/@]+@(?=[^\s/@])")
 
 

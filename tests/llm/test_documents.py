@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -245,3 +246,9 @@ def test_stages_keep_one_row_of_each_text_whatever_its_id(spark):
 def test_texts_without_any_language_label_stay(spark):
     docs = table(spark, ["some words", "123 +", None, "", "ещё"])
     assert {(row["doc_id"], row["lang"]) for row in stages(spark, docs, 1).collect()} == {(0, "und"), (4, "und")}
+
+
+def test_many_account_cues_take_linear_time():
+    start = time.process_time()
+    assert find_personal_data("iban gb29 " * 50_000) == []
+    assert time.process_time() - start < 30
