@@ -45,7 +45,7 @@ class TokenSettings:
     ranks: str = field(
         default_factory=lambda: os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     pattern: str = WORD_PATTERN
-    block_chars: int = 32 << 20
+    block_chars: int = 16 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
