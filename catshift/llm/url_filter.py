@@ -12,8 +12,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from catshift.llm.storage import read_columns, store
 from catshift.llm.words import mix, text_blocks
@@ -45,76 +47,97 @@ def apply_rules(urls: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
 
 @dataclass(frozen=True)
 class UrlModelSettings:
-    """``order`` characters of context at most.  Counts live in ``2**bits`` cells for each
-    verdict, so the model's size is fixed however many URLs it has seen.  ``prior`` is the weight
-    of the next shorter context."""
+    """``order`` characters of context at most.  ``prior`` is the weight of the next shorter
+    context."""
 
     order: int = 5
-    bits: int = 17
     prior: float = 1.0
 
 
-def _contexts(urls: pa.Array, settings: UrlModelSettings
-              ) -> Iterator[tuple[int, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]]:
-    """Per block: first row, bounds, and for each order the cells of context and of context with
-    the next byte, for every byte.  Contexts stop at the start of their URL."""
-    cells = np.uint64(64 - settings.bits)
+def _contexts(urls: pa.Array, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Per block: first row, bounds, and hashes by order, kind (context, context with next byte)
+    and byte.  Contexts stop at the start of their URL."""
     for first, data, bounds in text_blocks(urls):
         data = data.astype(np.uint64) + np.uint64(1)
         place = np.arange(len(data)) - np.repeat(bounds[:-1], np.diff(bounds))
         context = np.zeros(len(data), np.uint64)
-        found = []
-        for order in range(settings.order + 1):
-            if order:
+        found = np.empty((order + 1, 2, len(data)), np.uint64)
+        for length in range(order + 1):
+            if length:
                 before = np.zeros(len(data), np.uint64)
-                before[order:] = data[:-order]
-                context = context * np.uint64(257) + np.where(place >= order, before, np.uint64(0))
-            salted = mix(context * np.uint64(8) + np.uint64(order))
-            found.append(((salted >> cells).astype(np.int64), (mix(salted + data) >> cells).astype(np.int64)))
-        yield first, bounds, found
+                before[length:] = data[:-length]
+                context = context * np.uint64(257) + np.where(place >= length, before, np.uint64(0))
+            found[length, 0] = mix(context * np.uint64(8) + np.uint64(length))
+            found[length, 1] = mix(found[length, 0] + data)
+        yield first, bounds, found.view(np.int64)
 
 
-def learn_url_model(labelled: DataFrame, settings: UrlModelSettings) -> np.ndarray:
-    """Counts by verdict, kind (context, context with next byte) and cell, over all rows of
-    ``labelled`` (url, ruled).  The driver receives at most one sum for each cell."""
-    size = 1 << settings.bits
+def learn_url_model(labelled: DataFrame, settings: UrlModelSettings = UrlModelSettings()) -> DataFrame:
+    """``context, allow, block``: how often the URLs of each verdict in ``labelled`` (url, ruled)
+    hold each context.  The table grows with the variety of the URLs; nothing is left out."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, 2, size), np.int64)
         for batch in batches:
-            for label, verdict in enumerate(VERDICTS):
+            for verdict in VERDICTS:
                 urls = batch.column(0).filter(pa.compute.equal(batch.column(1), verdict))
-                for _, _, found in _contexts(urls, settings):
-                    for pair in found:
-                        for kind, cells in enumerate(pair):
-                            totals[label, kind] += np.bincount(cells, minlength=size)
-        cells = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(totals.ravel()[cells])], ["cell", "n"])
-
-    sums = (labelled.select("url", "ruled").mapInArrow(count, "cell long, n long")
-            .groupBy("cell").agg(F.sum("n").alias("n")).toArrow())
-    model = np.zeros(4 * size)
-    model[sums["cell"].to_numpy()] = sums["n"].to_numpy()
-    return model.reshape(2, 2, size)
-
-
-def _score(urls: pa.Array, model: np.ndarray, settings: UrlModelSettings) -> np.ndarray:
-    """Log-likelihood as accepted minus as rejected, per byte; 0 for an empty URL."""
+                for _, _, found in _contexts(urls, settings.order):
+                    contexts, n = np.unique(found, return_counts=True)
+                    counts = [pa.array(n if verdict == label else np.zeros_like(n)) for label in VERDICTS]
+                    yield pa.RecordBatch.from_arrays([pa.array(contexts), *counts], ["context", *VERDICTS])
+
+    return (labelled.select("url", "ruled").mapInArrow(count, "context long, allow long, block long")
+            .groupBy("context").agg(*(F.sum(verdict).alias(verdict) for verdict in VERDICTS)))
+
+
+def _scores(urls: pa.Array, known: np.ndarray, counts: np.ndarray, settings: UrlModelSettings) -> np.ndarray:
+    """Log-likelihood as accepted minus as rejected, per byte; 0 for an empty URL.
+
+    ``known`` holds sorted contexts and ``counts`` a row for each verdict, both with a last entry
+    for contexts never seen."""
     scores = np.zeros(len(urls))
-    for first, bounds, found in _contexts(urls, settings):
+    for first, bounds, found in _contexts(urls, settings.order):
         chance = np.full((2, bounds[-1]), 1 / 256)
-        for context, following in found:
-            for label in range(2):
-                seen, followed = model[label, 0][context], model[label, 1][following]
-                # Cells may be shared, so a follower can seem more frequent than its context.
-                chance[label] = ((np.minimum(followed, seen) + settings.prior * chance[label])
-                                 / (seen + settings.prior))
+        for pair in found:
+            at = np.searchsorted(known[:-1], pair)
+            seen, followed = counts[:, np.where(known[at] == pair, at, len(known) - 1)].swapaxes(0, 1)
+            chance = (followed + settings.prior * chance) / (seen + settings.prior)
         total = np.concatenate([[0.0], np.cumsum(np.log(chance[0]) - np.log(chance[1]))])
         length = np.diff(bounds)
         scores[first:first + len(length)] = (total[bounds[1:]] - total[bounds[:-1]]) / np.maximum(length, 1)
     return scores
 
 
+def score_urls(urls: DataFrame, model: DataFrame, settings: UrlModelSettings = UrlModelSettings()) -> DataFrame:
+    """``urls`` (url, part and others) with ``score``: how much likelier it is among accepted URLs.
+
+    ``part`` names groups of some thousand URLs.  Each group fetches the counts of its own
+    contexts by a join, so the model may be larger than any task's memory.
+    """
+
+    def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in pa.compute.unique(batch.column(0)).to_pylist():
+                own = batch.column(1).filter(pa.compute.equal(batch.column(0), part))
+                contexts = [np.unique(found) for _, _, found in _contexts(own, settings.order)]
+                contexts = np.unique(np.concatenate(contexts))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(contexts), part)), pa.array(contexts)], ["part", "context"])
+
+    counts = (urls.select("part", "url").mapInArrow(needed, "part long, context long")
+              .join(model, "context").select("part", "context", *VERDICTS))
+
+    def score(urls: pa.Table, counts: pa.Table) -> pa.Table:
+        known, first = np.unique(counts["context"].to_numpy(), return_index=True)
+        seen = np.zeros((2, len(known) + 1))
+        for row, verdict in enumerate(VERDICTS):
+            seen[row, :-1] = counts[verdict].to_numpy()[first]
+        found = _scores(urls["url"].combine_chunks(), np.append(known, 0), seen, settings)
+        return urls.append_column("score", pa.array(found))
+
+    schema = StructType([*urls.schema, StructField("score", DoubleType())])
+    return urls.groupBy("part").cogroup(counts.groupBy("part")).applyInArrow(score, schema)
+
+
 def filter_urls(urls: DataFrame, rules: Sequence[tuple[str, str]] = DEFAULT_RULES,
                 settings: UrlModelSettings = UrlModelSettings()) -> DataFrame:
     """``page_id, host, path, rule, verdict, score`` for every row of ``urls`` (page_id, url).
@@ -124,19 +147,11 @@ def filter_urls(urls: DataFrame, rules: Sequence[tuple[str, str]] = DEFAULT_RULE
     verdicts weighing alike.  With ruled URLs of one verdict or none, the threshold is 0.  A null
     URL scores 0 like an empty one.  Repeated rows are judged alike; other columns are ignored.
     """
-    ruled = store(apply_rules(urls.select("page_id", "url"), rules), "ruled-urls")
+    part = F.shiftright(F.monotonically_increasing_id(), 13)
+    ruled = store(apply_rules(urls.select("page_id", "url"), rules).withColumn("part", part), "ruled-urls")
     held_out = F.pmod(F.xxhash64("url"), F.lit(5)) == 0
     labelled = ruled.where("ruled IS NOT NULL")
-    model = learn_url_model(labelled.where(~held_out), settings)
-    shared = ruled.sparkSession.sparkContext.broadcast(model)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = pa.array(_score(batch["url"], shared.value, settings))
-            yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, "score"])
-
-    scored = store(ruled.mapInArrow(score, "page_id long, url string, host string, path string, "
-                                           "rule string, ruled string, score double"), "scored-urls")
+    scored = store(score_urls(ruled, learn_url_model(labelled.where(~held_out), settings), settings), "scored-urls")
     threshold = _threshold(scored.where("ruled IS NOT NULL").where(held_out))
     return scored.select("page_id", "host", "path", "rule", F.coalesce(
         "ruled", F.when(F.col("score") >= threshold, "allow").otherwise("block")).alias("verdict"), "score")

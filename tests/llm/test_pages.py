@@ -1,9 +1,14 @@
 """Page operators on small made-up pages and URLs."""
 
+import math
+import random
 import time
+from collections import Counter
+
+from pyspark.sql import functions as F
 
 from catshift.llm.main_text import extract_main_text, main_texts
-from catshift.llm.url_filter import filter_urls
+from catshift.llm.url_filter import filter_urls, learn_url_model, score_urls
 
 
 def test_article_without_page_furniture():
@@ -92,3 +97,31 @@ def test_longest_rule_wins_and_models_judge_the_rest(spark):
     assert len(got) == len(rows)
     empty = spark.createDataFrame([], "page_id long, url string")
     assert filter_urls(empty).count() == 0
+
+
+def test_url_scores_match_exact_counts(spark):
+    draw = random.Random(4)
+    urls = [f"http://{draw.randrange(10**9):x}.{draw.choice(['com', 'net/fr', 'org'])}/é{draw.randrange(10**9)}"
+            for _ in range(400)] + [None, "", "http://a.com/" + "ab" * 5000]
+    docs = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").withColumn("part", F.expr("page_id % 3"))
+    labels = {i: "allow" if ".com/" in (url or "") else "block" for i, url in enumerate(urls) if i % 2}
+    learned = spark.createDataFrame([(urls[i], label) for i, label in labels.items()], "url string, ruled string")
+    counts = {"allow": Counter(), "block": Counter()}
+
+    def contexts(url):
+        data = (url or "").encode()
+        return [[(data[max(0, i - n):i], n, data[i:i + 1]) for n in range(6)] for i in range(len(data))]
+
+    for i, label in labels.items():
+        for orders in contexts(urls[i]):
+            for before, n, following in orders:
+                counts[label].update([(before, n), (before, n, following)])
+    for row in score_urls(docs, learn_url_model(learned)).collect():
+        total = 0.0
+        for orders in contexts(row["url"]):
+            chance = dict.fromkeys(counts, 1 / 256)
+            for before, n, following in orders:
+                for label, seen in counts.items():
+                    chance[label] = (seen[before, n, following] + chance[label]) / (seen[before, n] + 1)
+            total += math.log(chance["allow"]) - math.log(chance["block"])
+        assert math.isclose(row["score"], total / max(1, len((row["url"] or "").encode())), abs_tol=1e-9)
