@@ -23,6 +23,10 @@ from catshift.llm.storage import read_columns, store
 from catshift.llm.words import WORD_BASE, hashed_words, runs, text_blocks, windows
 
 
+#: Tasks that share the rows of a very common node.
+SPREAD = 256
+
+
 @dataclass(frozen=True)
 class PassageSettings:
     """Passages of ``words`` words count as repeated; nodes hold ``node`` words."""
@@ -44,8 +48,8 @@ def leftmost_minima(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _edges(docs: DataFrame, settings: PassageSettings) -> DataFrame:
-    """``node, edge, doc_id, start, n``: every edge occurrence, as ``n`` windows from ``start``."""
-    names = ["node", "edge", "doc_id", "start", "n"]
+    """``node, edge, doc, start, n``: every edge occurrence, as ``n`` windows from ``start``."""
+    names = ["node", "edge", "doc", "start", "n"]
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -70,47 +74,64 @@ def _edges(docs: DataFrame, settings: PassageSettings) -> DataFrame:
     return docs.mapInArrow(walk, ", ".join(f"{name} long" for name in names))
 
 
+def _join_frequent(rows: DataFrame, counted: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` whose ``keys`` are in the stored table ``counted`` (keys, seen), with ``seen``.
+
+    A key with a large share of all rows is spread over many tasks.  There are at most SPREAD
+    such keys, so the list of them is small whatever the corpus.
+    """
+    large = counted.agg((F.sum("seen") / SPREAD).alias("large"))
+    frequent = (counted.join(F.broadcast(large), F.col("seen") > F.col("large"))
+                .select(*keys, F.lit(True).alias("frequent")))
+    salts = F.when(F.col("frequent"), F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))
+    salt = F.when(F.col("frequent"), F.pmod(F.xxhash64("doc", "start"), F.lit(SPREAD)).cast("int")).otherwise(0)
+    counted = counted.join(F.broadcast(frequent), list(keys), "left").select(*keys, "seen", F.explode(salts).alias("salt"))
+    rows = rows.join(F.broadcast(frequent), list(keys), "left").withColumn("salt", salt).drop("frequent")
+    return rows.join(counted, [*keys, "salt"]).drop("salt")
+
 
 def _windows_at(places: DataFrame, docs: DataFrame, settings: PassageSettings) -> DataFrame:
-    """``window, seen, doc_id, start`` for the single windows of the given edges."""
+    """``node, window, seen, doc, start`` for the single windows of the given edges."""
+    names = ["node", "window", "seen", "doc", "start"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, lists = batch["doc_id"].to_numpy(), batch["places"]
+            ids, lists = batch["doc"].to_numpy(), batch["places"]
             of_row = lists.offsets.to_numpy()
-            fields = [lists.values.field(name).to_numpy() for name in ("start", "n", "seen")]
+            fields = [lists.values.field(name).to_numpy() for name in ("start", "n", "seen", "node")]
             for first, data, bounds in text_blocks(batch["text"]):
                 words, at = hashed_words(data, bounds)
                 part = slice(of_row[first], of_row[first + len(at) - 1])
-                start, count, seen = (values[part] for values in fields)
+                start, count, seen, node = (values[part] for values in fields)
                 row = np.repeat(np.arange(len(at) - 1), np.diff(of_row[first:first + len(at)]))
-                row, seen = np.repeat(row, count), np.repeat(seen, count)
+                row, seen, node = (np.repeat(values, count) for values in (row, seen, node))
                 start = np.repeat(start, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
                 found = runs(words, WORD_BASE, at[row] + start, at[row] + start + settings.words)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(found.view(np.int64)), pa.array(seen), pa.array(ids[first + row]), pa.array(start)],
-                    ["window", "seen", "doc_id", "start"])
+                    [pa.array(column) for column in (node, found.view(np.int64), seen, ids[first + row], start)], names)
 
-    listed = places.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "seen")).alias("places"))
-    return (docs.join(listed, "doc_id").select("doc_id", "text", "places")
-            .mapInArrow(read, "window long, seen long, doc_id long, start long"))
+    listed = places.groupBy("doc").agg(F.collect_list(F.struct("start", "n", "seen", "node")).alias("places"))
+    return (docs.join(listed, "doc").select("doc", "text", "places")
+            .mapInArrow(read, ", ".join(f"{name} long" for name in names)))
 
 
 def repeated_windows(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
-    """``doc_id, start, n``: runs of window starts whose word sequences start elsewhere too."""
-    docs = docs.select("doc_id", "text")
-    seen_again = _edges(docs, settings).groupBy("node").agg(F.count("*").alias("seen")).where("seen > 1")
-    walks = store(_edges(docs, settings).join(seen_again.select("node"), "node"), "walks")
+    """``doc, start, n``: runs of window starts whose word sequences start elsewhere too.
+
+    ``docs`` (doc, text) is a stored table with a number of its own for each row.
+    """
+    nodes = store(_edges(docs, settings).groupBy("node").agg(F.count("*").alias("seen")).where("seen > 1"), "nodes")
+    walks = store(_join_frequent(_edges(docs, settings), nodes, "node").drop("seen"), "walks")
     edges = store(walks.groupBy("node", "edge").agg(
-        F.count("*").alias("seen"), F.min(F.struct("doc_id", "start", "n")).alias("at")), "edges")
+        F.count("*").alias("seen"), F.min(F.struct("doc", "start", "n")).alias("at")), "edges")
     branching = (edges.groupBy("node").agg(F.count("*").alias("edges"), F.min("seen").alias("least"))
                  .where("edges > 1 AND least = 1").select("node"))
-    single = store(_windows_at(edges.join(branching, "node").select("at.*", "seen"), docs, settings), "windows")
-    again = single.groupBy("window").agg(F.sum("seen").alias("total")).where("total > 1").select("window")
-    return (walks.join(edges.where("seen > 1").select("node", "edge"), ["node", "edge"])
-            .select("doc_id", "start", "n")
-            .unionByName(single.where("seen = 1").join(again, "window")
-                         .select("doc_id", "start", F.lit(1).cast("long").alias("n"))))
+    single = store(_windows_at(edges.join(branching, "node").select("at.*", "seen", "node"), docs, settings), "windows")
+    again = single.groupBy("node", "window").agg(F.sum("seen").alias("total")).where("total > 1").select("node", "window")
+    return (_join_frequent(walks, edges.where("seen > 1").select("node", "edge", "seen"), "node", "edge")
+            .select("doc", "start", "n")
+            .unionByName(single.where("seen = 1").join(again, ["node", "window"])
+                         .select("doc", "start", F.lit(1).cast("long").alias("n"))))
 
 
 def remove_repeated_passages(docs: DataFrame, settings: PassageSettings = PassageSettings()) -> DataFrame:
@@ -119,11 +140,12 @@ def remove_repeated_passages(docs: DataFrame, settings: PassageSettings = Passag
     A word goes if it lies in a run of ``words`` consecutive words of its document that also
     starts anywhere else, the same document included.  All runs are judged on the input, so
     every copy of a passage goes.  ``kept_text`` joins the other words by one space.  Null,
-    empty and shorter texts lose nothing.  Rows that repeat a doc_id must repeat its text; they
-    count as copies of each other.  Other columns are ignored.
+    empty and shorter texts lose nothing.  Every row counts as a document of its own, whether its
+    doc_id is null or repeated.  Other columns are ignored.
     """
-    docs = docs.select("doc_id", "text")
-    passages = repeated_windows(docs, settings).groupBy("doc_id").agg(
+    docs = store(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("doc")), "numbered")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    passages = repeated_windows(docs.select("doc", "text"), settings).groupBy("doc").agg(
         F.collect_set(F.struct("start", "n")).alias("places"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,8 +170,8 @@ def remove_repeated_passages(docs: DataFrame, settings: PassageSettings = Passag
                                     zip(zip(*rows) if rows else [[]] * 4, types))],
                 ["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text"])
 
-    return (docs.join(passages, "doc_id", "left").select("doc_id", "text", "places")
-            .mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string"))
+    return (docs.join(passages, "doc", "left").select("doc_id", "text", "places")
+            .mapInArrow(cut, f"doc_id {kind}, n_words long, n_removed long, kept_sha256 string, kept_text string"))
 
 
 def repeated_passage_report(spark: SparkSession, tables_dir: str) -> DataFrame:

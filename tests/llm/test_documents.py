@@ -115,6 +115,15 @@ def test_repeated_passages_match_brute_force(spark, texts):
         assert row["kept_text"] == kept.decode() and row["kept_sha256"] == hashlib.sha256(kept).hexdigest()
 
 
+def test_repeated_passages_of_rows_with_null_and_repeated_ids(spark):
+    shared, own = invented(1, 20, 900), invented(2, 30, 900)
+    rows = [(None, f"a {shared} b"), (None, own), (3, f"{shared} c"), (3, None), (3, f"{invented(3, 40, 900)} d")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = remove_repeated_passages(docs, PassageSettings(words=12, node=4)).select("doc_id", "kept_text").collect()
+    kept = [(None, "a b"), (None, own), (3, "c"), (3, ""), rows[-1]]
+    assert sorted(map(tuple, got), key=str) == sorted(kept, key=str)
+
+
 def test_personal_data_spans():
     # Invented addresses and numbers.
     text = "é a.b@mail.example.org, 10.0.0.256 10.0.0.25, 4111 1111 1111 1111 +1 (555) 010-9999 IBAN: XY12 3456 7890"
