@@ -9,6 +9,7 @@ up to the exact quotas.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -21,21 +22,31 @@ from catshift.llm.storage import read_columns, store
 @dataclass(frozen=True)
 class MixSettings:
     """``weights`` repeat over the sources in code-point order, the null source last.  No source
-    is taken more than ``passes`` times.  The mix goes to ``2**levels`` output shards."""
+    is taken more than ``passes`` times.  The mix goes to ``2**levels`` output shards, or more
+    where they would exceed ``shard_bytes`` of text."""
 
     weights: Sequence[int] = (1, 2, 3)
     passes: int = 3
     levels: int = 4
+    shard_bytes: int = 128 << 20
     seed: int = 17
 
 
+#: The order of a source has this many cells.  A block is a run of them.
+CELLS = 1 << 24
+#: Blocks that an output shard holds, more or less.
+SHARD_BLOCKS = 64
+#: Blocks that one task orders at once.
+DECK = 1 << 16
+
+
 def word_count(text: Column) -> Column:
     """Runs of characters other than space and 0x09-0x0D; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
 def source_targets(sizes: DataFrame, settings: MixSettings) -> DataFrame:
-    """``source, number, source_size, target``: words to take from each source.
+    """``source, number, source_size, bytes, target``: words to take from each source.
 
     Targets share the total by weight.  None exceeds ``passes`` times its source; what that
     leaves over is shared again by weight among the others.  With the sources ordered by how
@@ -43,7 +54,7 @@ def source_targets(sizes: DataFrame, settings: MixSettings) -> DataFrame:
     shares that remain after setting the first 0, 1, 2, ... sources aside.  The windows run over
     one row for each source.
     """
-    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.sum("bytes").alias("bytes"))
     number = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
     weights = F.array(*map(F.lit, settings.weights))
     sources = (sources.withColumn("number", number)
@@ -55,7 +66,7 @@ def source_targets(sizes: DataFrame, settings: MixSettings) -> DataFrame:
     left = F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing))
     sources = sources.withColumn("share", (F.sum("source_size").over(everything) - aside) / left)
     unit = F.max("share").over(everything)
-    return sources.select("source", "number", "source_size",
+    return sources.select("source", "number", "source_size", "bytes",
                           F.least(F.col("limit").cast("double"), unit * F.col("weight")).alias("target"))
 
 
@@ -63,13 +74,13 @@ def _last_pass(placed: DataFrame, sources: DataFrame) -> DataFrame:
     """``number, full, edge, left``: complete passes over each source, the cell of its order where
     the last pass ends, and the words still to take there.
 
-    Two rounds narrow the end down to one of 65,536 cells, so no task sums up a whole source.
+    Three rounds narrow the end down to one cell, so no task sums up a whole source.
     """
     edge = sources.select("number", F.floor(F.col("target") / F.greatest("source_size", F.lit(1))).alias("full"),
                           "source_size", "target")
     edge = edge.select("number", "full", F.round(F.col("target") - F.col("full") * F.col("source_size"))
                        .cast("long").alias("left"), F.lit(0).alias("edge"))
-    for width in (256, 1):
+    for width in (65536, 256, 1):
         inside = F.floor(F.col("cell") / (width * 256)) == F.floor(F.col("edge") / (width * 256))
         sums = (placed.join(edge, "number").where(inside)
                 .groupBy("number", "full", "left", (F.floor(F.col("cell") / width) * width).alias("edge"))
@@ -81,56 +92,75 @@ def _last_pass(placed: DataFrame, sources: DataFrame) -> DataFrame:
     return edge
 
 
-def _split(blocks: DataFrame, settings: MixSettings) -> DataFrame:
-    """Deal block copies to shards, level by level, each node drawing half of its blocks."""
+def _split(blocks: DataFrame, levels: int, decks: int, seed: int) -> DataFrame:
+    """Deal block copies to shards, level by level, each node drawing half of its blocks.
+
+    A node with very many blocks first deals them into decks and draws half of each, so that no
+    task orders all of them.  The decks of a level are half as many as those of the level above.
+    """
     blocks = blocks.withColumn("shard", F.lit(0))
-    for level in range(settings.levels):
-        draw = F.xxhash64("number", "block", "pass", F.lit(settings.seed + level))
-        node = Window.partitionBy("shard")
+    for level in range(levels):
+        draw = F.xxhash64("number", "block", "pass", F.lit(seed + level))
+        blocks = blocks.withColumn("deck", F.pmod(F.xxhash64(draw), F.lit(max(1, decks >> level))))
+        node = Window.partitionBy("shard", "deck")
         right = (F.row_number().over(node.orderBy(draw, "number", "block", "pass")) * 2
-                 > F.count("*").over(node) + F.col("shard") % 2)
+                 > F.count("*").over(node) + (F.col("shard") + F.col("deck")) % 2)
         blocks = blocks.withColumn("shard", F.col("shard") * 2 + right.cast("int"))
-    return blocks
+    return blocks.drop("deck")
 
 
 def _sized(docs: DataFrame, keep: Sequence[str], settings: MixSettings) -> DataFrame:
-    """``row, key, source, size, cell`` of each document, ``row`` holding its columns ``keep``."""
+    """``row, key, source, size, bytes, cell`` of each document, ``row`` holding its columns ``keep``."""
     key = F.coalesce("doc_id", F.xxhash64("text"))
-    spread = F.shiftrightunsigned(F.xxhash64(key, F.lit(settings.seed)), 48).cast("int")
+    spread = F.shiftrightunsigned(F.xxhash64(key, F.lit(settings.seed)), 40).cast("int")
     return docs.select(F.struct(*keep).alias("row"), key.alias("key"), "source",
-                       word_count(F.col("text")).alias("size"), spread.alias("cell"))
+                       word_count(F.col("text")).alias("size"),
+                       F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("bytes"), spread.alias("cell"))
+
 
+def _plan(rows: DataFrame, sizes: DataFrame, settings: MixSettings, whole: bool = False) -> tuple[DataFrame, int]:
+    """The plan of ``mix_sources`` for ``rows``, and its number of shards.
 
-def _plan(rows: DataFrame, sizes: DataFrame, settings: MixSettings) -> DataFrame:
-    """The plan of ``mix_sources`` for ``rows``, whose other columns than ``row`` are stored in ``sizes``."""
+    The other columns of ``rows`` than ``row`` are stored in ``sizes``.  With ``whole``, the last
+    document of a source is taken whole or left out, whichever is nearer to the target.
+    """
     sources = store(source_targets(sizes, settings), "sources")
+    total, count = sources.agg(F.coalesce(F.sum("bytes"), F.lit(0)), F.count("*")).first()
+    levels = max(settings.levels, math.ceil(math.log2(max(1, total) / settings.shard_bytes)))
+    least = max(1.0, total / (SHARD_BLOCKS << levels))
+    decks = ((SHARD_BLOCKS << levels) + count) // DECK + 1
+    parts = F.least(F.greatest(F.pow(2, F.ceil(F.log2(F.col("bytes") / least))), F.lit(1)), F.lit(CELLS))
+    sources = sources.withColumn("width", (CELLS / parts).cast("int"))
     same = F.col("source").eqNullSafe(F.col("known"))
     known = sources.withColumnRenamed("source", "known")
     edge = store(_last_pass(sizes.join(known, same).select("size", "cell", "number"), sources), "edges")
 
-    placed = (rows.join(known, same).select("row", "key", "size", "cell", "number", "source_size", "target")
+    placed = (rows.join(known, same).select("row", "key", "size", "cell", "number", "source_size", "target", "width")
               .join(edge, "number"))
     running = Window.partitionBy("number", "cell").orderBy("key", "size").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum("size").over(running), F.lit(0))
     ending = placed.where("cell = edge").withColumn(
         "part", F.least("size", F.greatest(F.col("left") - before, F.lit(0))))
+    if whole:
+        ending = ending.withColumn("part", F.when(F.col("part") * 2 >= F.col("size"), F.col("size")).otherwise(0))
     placed = ending.unionByName(placed.where("cell != edge").withColumn(
         "part", F.when(F.col("cell") < F.col("edge"), F.col("size")).otherwise(0)))
-    placed = placed.withColumn("block", F.floor(F.col("cell") / 256))
+    placed = placed.withColumn("block", F.floor(F.col("cell") / F.col("width")))
 
-    blocks = (F.explode(F.sequence(F.lit(0), F.lit(255))).alias("block"),)
-    drawn = (edge.select("number", "full", "edge", *blocks)
-             .select("number", "block", F.explode(F.sequence(F.lit(0), F.col("full"))).alias("pass"), "full", "edge")
-             .where("pass < full OR block <= floor(edge / 256)"))
-    shards = (_split(drawn.select("number", "block", "pass"), settings).groupBy("number", "block")
+    blocks = F.explode(F.sequence(F.lit(0).cast("long"), F.floor(CELLS / F.col("width")) - 1)).alias("block")
+    drawn = (edge.join(sources.select("number", "width"), "number").select("number", "full", "edge", "width", blocks)
+             .withColumn("pass", F.explode(F.sequence(F.lit(0), F.col("full"))))
+             .where("pass < full OR block <= floor(edge / width)"))
+    shards = (_split(drawn.select("number", "block", "pass"), levels, decks, settings.seed).groupBy("number", "block")
               .agg(F.sort_array(F.collect_list(F.struct("pass", "shard"))).alias("shards")))
     words = F.transform("shards", lambda copy: F.struct(
         copy["shard"].alias("shard"),
         F.when(copy["pass"] < F.col("full"), F.col("size")).otherwise(F.col("part")).alias("words")))
-    return (placed.join(shards, ["number", "block"], "left")
+    plan = (placed.join(shards, ["number", "block"], "left")
             .select("row", "key", "size", "source_size", "target",
                     (F.col("full") * F.col("size") + F.col("part")).cast("long").alias("taken"),
                     F.coalesce(F.filter(words, lambda copy: copy["words"] > 0), F.array()).alias("copies")))
+    return plan, 2 ** levels
 
 
 def mix_sources(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
@@ -145,22 +175,19 @@ def mix_sources(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataF
     row.  Other columns are ignored.
     """
     sizes = store(_sized(docs, ["doc_id"], settings), "sizes")
-    return _plan(sizes, sizes, settings).select("row.doc_id", "size", "source_size", "target", "taken", "copies")
+    return _plan(sizes, sizes, settings)[0].select("row.doc_id", "size", "source_size", "target", "taken", "copies")
 
 
 def mixed_documents(docs: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
     """The rows of ``docs`` that the mix takes, once for each copy, shuffled within its shards.
 
-    A document taken in part keeps its first words, joined by spaces.
+    Texts stay as they are: the document in which a source's last pass ends is taken whole or
+    left out, whichever is nearer to the target.
     """
     rows = _sized(docs, docs.columns, settings)
-    taken = _plan(rows, store(rows.drop("row"), "sizes"), settings).select("row", "key", "size", F.explode("copies").alias("copy"))
-    words = F.filter(F.split("row.text", r"[\x20\x09-\x0D]+"), lambda word: word != "")
-    text = F.when(F.col("copy.words") == F.col("size"), F.col("row.text")).otherwise(
-        F.array_join(F.slice(words, 1, F.col("copy.words").cast("int")), " "))
-    return (taken.select("key", "copy.shard", F.col("row").withField("text", text).alias("row"))
-            .repartition(2 ** settings.levels, "shard")
-            .sortWithinPartitions("shard", F.xxhash64("key", F.lit(settings.seed + 1))).select("row.*"))
+    plan, shards = _plan(rows, store(rows.drop("row"), "sizes"), settings, whole=True)
+    return (plan.select("row", "key", F.explode("copies.shard").alias("shard")).repartitionById(shards, "shard")
+            .sortWithinPartitions(F.xxhash64("key", F.lit(settings.seed + 1))).select("row.*"))
 
 
 def mixing_report(spark: SparkSession, tables_dir: str) -> DataFrame:

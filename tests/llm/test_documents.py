@@ -15,7 +15,7 @@ import corpus_pipeline
 from catshift.llm.embedding_duplicates import near_duplicate_vectors
 from catshift.llm.exact_duplicates import EXACT_DUPLICATE_SQL, DigestIndex, mark_exact_duplicates
 from catshift.llm.language import identify_languages, label_words, learn_languages
-from catshift.llm.mixing import mix_sources, mixed_documents
+from catshift.llm.mixing import MixSettings, mix_sources, mixed_documents
 from catshift.llm.near_duplicates import NearDuplicateSettings, near_duplicates
 from catshift.llm.packing import PackingSettings, hilbert_keys, pack_documents
 from catshift.llm.personal_data import find_personal_data, mark_personal_data
@@ -219,8 +219,25 @@ def test_mix_meets_targets_and_reruns_agree(spark):
         target = targets.get(source, (total - small) * 3 / 4)
         assert np.isclose(own.target.iloc[0], target) and abs(own.taken.sum() - target) <= 1
     assert (plan.taken <= 3 * plan["size"]).all()
-    mixed = mixed_documents(docs).toPandas()
-    assert sum(len(text.split()) for text in mixed.text) == plan.taken.sum() and list(mixed.columns) == docs.columns
+    texts = {row["doc_id"]: row["text"] for row in docs.collect()}
+    for settings in (MixSettings(), MixSettings(levels=0, shard_bytes=1000)):
+        mixed = mixed_documents(docs, settings).toPandas()
+        assert list(mixed.columns) == docs.columns and all(texts[i] == text for i, text in zip(mixed.doc_id, mixed.text))
+        for source, own in mixed.groupby("source", dropna=False):
+            words = sum(len(text.split()) for text in own.text)
+            assert abs(words - targets.get(source, (total - small) * 3 / 4)) <= 19
+
+
+def test_shards_share_every_source_by_its_quota(spark):
+    # One source of many documents, one of few, and a thousand of one each.
+    names = ["a"] * 3000 + ["b"] * 200 + [f"s{i}" for i in range(1000)]
+    docs = spark.createDataFrame([(i, "w " * 20, name) for i, name in enumerate(names)],
+                                 "doc_id long, text string, source string")
+    plan = mix_sources(docs, MixSettings(weights=(1,), levels=3)).toPandas()
+    copies = Counter((names[doc_id][0], copy["shard"]) for doc_id, own in zip(plan.doc_id, plan.copies) for copy in own)
+    for source in "as":
+        shares = [copies[source, shard] for shard in range(8)]
+        assert min(shares) > 0.6 * sum(shares) / 8 and max(shares) < 1.5 * sum(shares) / 8
 
 
 @pytest.mark.parametrize("operator", [near_duplicates, remove_repeated_passages, mark_personal_data, pack_documents,
