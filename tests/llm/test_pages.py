@@ -1,5 +1,7 @@
 """Page operators on small made-up pages and URLs."""
 
+import contextlib
+import io
 import math
 import random
 import time
@@ -125,3 +127,13 @@ def test_url_scores_match_exact_counts(spark):
                     chance[label] = (seen[before, n, following] + chance[label]) / (seen[before, n] + 1)
             total += math.log(chance["allow"]) - math.log(chance["block"])
         assert math.isclose(row["score"], total / max(1, len((row["url"] or "").encode())), abs_tol=1e-9)
+
+
+def test_contexts_of_small_url_tables_are_not_broadcast(spark):
+    # Spark knows the size of a range, and takes what Python makes of it for as small.
+    urls = spark.range(9).select(F.col("id").alias("part"), F.format_string("http://a%s.com/", "id").alias("url"))
+    scored = score_urls(urls, learn_url_model(urls.withColumn("ruled", F.lit("allow"))))
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        scored.explain()
+    assert "SortMergeJoin" in plan.getvalue() and "Broadcast" not in plan.getvalue()
+    assert scored.count() == 9
