@@ -1,9 +1,12 @@
 """Discovery runs in turn on stored tables, over a small invented export."""
 
+import contextlib
 import datetime as dt
+import io
 
 from catshift.plans import replay
 from catshift.plans.context import MigrationContext
+from catshift.sources import sinks
 
 FIRST, SECOND = dt.date(2026, 12, 1), dt.date(2026, 12, 8)
 GROUP = "projects/p/locations/us/entryGroups/"
@@ -54,3 +57,29 @@ def test_each_run_builds_on_the_stored_tables(spark, scratch):
     assert again == {name: got[SECOND, name] for name in names}
     assert all(sorted(map(str, before[table])) == sorted(map(str, tables.read(table).collect()))
                for table in replay.SCHEMAS)
+
+
+def test_stored_policies_are_not_broadcast(spark, scratch, monkeypatch):
+    ctx = context(
+        spark,
+        source_catalog=spark.createDataFrame(
+            [(GROUP + "a", 3, date, None, False) for date in (FIRST, SECOND)],
+            "relativeResourceName string, searchResultType int, searchDate date, isPublic boolean, transferred boolean"),
+        target_catalog=spark.createDataFrame([], "name string, transferStatus string"),
+        name_mappings=spark.createDataFrame(
+            [("ENTRY_GROUP", GROUP + "a", GROUP + "a")],
+            "resourceType string, dataCatalogResourceName string, dataplexResourceName string"),
+        policy_reads=spark.createDataFrame(
+            [], "resourceName string, system string, readAt timestamp, bindings array<struct<role:string,members:array<string>>>"))
+    plans, write = io.StringIO(), sinks.write_version
+
+    def explained(rows, folder):
+        with contextlib.redirect_stdout(plans):
+            rows.explain()
+        return write(rows, folder)
+
+    monkeypatch.setattr(sinks, "write_version", explained)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    assert replay.replay_discovery_runs(ctx, scratch).count() == 12
+    assert "SortMergeJoin" in plans.getvalue() and "Broadcast" not in plans.getvalue()
+    assert spark.conf.get("spark.sql.autoBroadcastJoinThreshold") == threshold
