@@ -1,28 +1,20 @@
 """Byte-pair tokens of whole texts by a table of ranked byte sequences, and the way back.
 
-Texts are split into words, and each distinct word is merged once: a fold over its bytes joins,
-in every step, the neighbours whose joined bytes rank lowest.  The fold is a column expression
-with the ranks as a literal.  Merged words then go to the blocks of texts that need them.  Texts
-travel once, compressed, and nothing that grows with the corpus is broadcast.
+Each task splits its own texts into words and merges every distinct word once, many words at a
+time.  Texts are read once and never shuffled, and what a task keeps of its words is bounded.
 """
 
 from __future__ import annotations
 
 import base64
-import json
 import os
-import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
-from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catshift.llm.storage import read_columns, store
@@ -31,21 +23,21 @@ from catshift.llm.storage import read_columns, store
 #: with one space before them, then white space.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: In the fold each token is one character, that of its rank plus this.  So the order of
-#: characters is the order of ranks, and merging a pair everywhere is one replacement.
-_FIRST = 0x10000
+#: The rank of neighbours that do not merge.
+_NONE = np.uint32(0xFFFFFFFF)
 
 
 @dataclass(frozen=True)
 class TokenSettings:
     """``ranks`` is a file with a line for each token, its bytes in base64 and its rank; by
     default the multilingual one in the folder that TOKENIZER_DIR names.  Only the driver reads
-    it.  ``block_chars`` is how much text shares its merged words."""
+    it.  ``block_chars`` is how much text a task splits at once, and how much of merged words it
+    keeps for later texts."""
 
     ranks: str = field(
         default_factory=lambda: os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
     pattern: str = WORD_PATTERN
-    block_chars: int = 16 << 20
+    block_chars: int = 4 << 20
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -53,68 +45,109 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def _merge_table(ranks: dict[bytes, int]) -> tuple[Column, int]:
-    """What each pair of tokens merges to: a literal array of maps from the pair to the merged
-    token followed by the pair.
-
-    Spark searches a map from its start, so pairs are dealt over many small maps by checksum.
-    """
-    size = 1 << (len(ranks).bit_length() - 1)
-    maps: list[dict[str, str]] = [{} for _ in range(size)]
+def merge_table(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The token of each byte, the pairs of tokens that merge, in order, and what they merge to."""
+    pairs = {}
     for token, rank in ranks.items():
         for cut in range(1, len(token)):
             left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
             if left is not None and right is not None:
-                pair = chr(_FIRST + left) + chr(_FIRST + right)
-                maps[zlib.crc32(pair.encode()) % size][pair] = chr(_FIRST + rank) + pair
-    return F.from_json(F.lit(json.dumps(maps, ensure_ascii=False)), "array<map<string,string>>"), size
+                pairs[left << 32 | right] = rank
+    known = sorted(pairs)
+    return (np.array([ranks[bytes([byte])] for byte in range(256)], np.uint32),
+            np.array([*known, 2**64 - 1], np.uint64), np.array([*map(pairs.get, known), _NONE], np.uint32))
 
 
-def merge_bytes(word: Column, ranks: dict[bytes, int]) -> Column:
-    """The token ids of one ``word``, an array.
+def merge_words(words: Sequence[bytes], table: tuple[np.ndarray, np.ndarray, np.ndarray]) -> list[bytes]:
+    """The token ids of each word, as unsigned 32-bit little-endian integers.
 
-    A fold over the bytes: each step finds the neighbours that merge to the lowest rank and
-    merges them wherever they meet, until no neighbours merge.
+    All words are merged side by side: each step finds the neighbours of every word that merge to
+    its lowest rank and merges them wherever they meet, until no neighbours merge.
     """
-    table, size = _merge_table(ranks)
-    single = [bytes([byte]) for byte in range(256)]
-    tokens = F.translate(F.decode(F.encode(word, "UTF-8"), "ISO-8859-1"), "".join(map(chr, range(256))),
-                         "".join(chr(_FIRST + ranks[byte]) for byte in single))
-
-    def merged(left: Column, right: Column) -> Column:
-        pair = F.concat(left, right)
-        return F.get(table, F.crc32(pair.cast("binary")) % size)[pair]
-
-    def lowest(state: Column) -> Column:
-        return F.transform(F.array(F.split(state, "")), lambda parts: F.array_min(
-            F.zip_with(parts, F.slice(parts, F.lit(2), F.size(parts)), merged)))
+    single, pairs, merged = table
+    ids = single[np.frombuffer(b"".join(words), np.uint8)]
+    owner = np.repeat(np.arange(len(words)), [len(word) for word in words])
+    ended = []
+    while len(ids):
+        pair = ids[:-1].astype(np.uint64) << np.uint64(32) | ids[1:]
+        at = np.searchsorted(pairs, pair)
+        inside = owner[1:] == owner[:-1]
+        rank = np.append(np.where(inside & (pairs[at] == pair), merged[at], _NONE), _NONE)
+        starts = np.append(0, np.flatnonzero(~inside) + 1)
+        lowest = np.repeat(np.minimum.reduceat(rank, starts), np.diff(starts, append=len(ids)))
+        stay = lowest != _NONE
+        ended.append((owner[~stay], ids[~stay]))
+        found = np.flatnonzero(stay & (rank == lowest))
+        # In a run of equal tokens every pair fits; those from its first token on merge.
+        begins = np.where(np.diff(found, prepend=-2) > 1, found, 0)
+        found = found[(found - np.maximum.accumulate(begins)) % 2 == 0]
+        ids[found] = lowest[found]
+        stay[found + 1] = False
+        ids, owner = ids[stay], owner[stay]
+    owner, ids = (np.concatenate([part[i] for part in ended]) if ended else np.zeros(0, np.int64) for i in (0, 1))
+    tokens = ids[np.argsort(owner, kind="stable")].astype("<u4").tobytes()
+    ends = (4 * np.cumsum(np.bincount(owner, minlength=len(words)))).tolist()
+    return [tokens[start:end] for start, end in zip([0, *ends], ends)]
+
+
+def _runs(texts: pa.Array, size: int) -> Iterator[list[str]]:
+    """``texts`` in lists of about ``size`` characters; nulls are empty."""
+    run, held = [], 0
+    for text in texts:
+        run.append(text.as_py() or "")
+        held += len(run[-1])
+        if held >= size:
+            yield run
+            run, held = [], 0
+    yield run
+
+
+Batches = Iterator[pa.RecordBatch]
+
+
+def _encoder(settings: TokenSettings) -> Callable[[Batches], Batches]:
+    """What turns batches of doc_id and text into batches of doc_id and ids."""
+    table = merge_table(read_ranks(settings.ranks))
+
+    def encode(batches: Batches) -> Batches:
+        find = regex.compile(settings.pattern).findall
+        known: dict[str, bytes] = {}
+        held = 0
+        for batch in batches:
+            tokens: list[bytes] = []
+            for texts in _runs(batch.column(1), settings.block_chars):
+                if held > settings.block_chars:
+                    known, held = {}, 0
+                split = [find(text) for text in texts]
+                new = list(set().union(*split).difference(known))
+                words = [word.encode() for word in new]
+                known.update(zip(new, merge_words(words, table)))
+                held += sum(map(len, words))
+                tokens += (b"".join(map(known.__getitem__, text)) for text in split)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(tokens, pa.binary())], ["doc_id", "ids"])
+
+    return encode
+
+
+def _decoder(settings: TokenSettings) -> Callable[[Batches], Batches]:
+    """What adds the column ``decoded`` to batches with a column ``ids``."""
+    ranks = read_ranks(settings.ranks)
+    pieces: list[bytes | None] = [None] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        pieces[rank] = token
 
-    def step(at: Column, _: Column) -> Column:
-        after = F.transform(lowest(at["tokens"]), lambda best: F.struct(
-            F.coalesce(F.replace(at["tokens"], F.substring(best, 2, 2), F.substring(best, 1, 1)),
-                       at["tokens"]).alias("tokens"), best.isNotNull().alias("open")))
-        return F.when(at["open"], F.get(after, F.lit(0))).otherwise(at)
+    def decode(batches: Batches) -> Batches:
+        for batch in batches:
+            texts = [None if ids is None else b"".join(map(pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+                     for ids in (value.as_py() for value in batch.column("ids"))]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
+                                             [*batch.schema.names, "decoded"])
 
-    start = F.struct(tokens.alias("tokens"), F.lit(True).alias("open"))
-    found = F.aggregate(F.sequence(F.lit(1), F.octet_length(word)), start, step, lambda at: at["tokens"])
-    return F.transform(F.split(found, ""), lambda token: F.ascii(token) - _FIRST)
+    return decode
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """The texts of one task in runs of about ``size`` characters, each with the number of its block.
-
-    The numbers depend on the rows of the task alone, so every pass over them finds the same.
-    """
-    block, held = TaskContext.get().partitionId() << 32, 0
-    for batch in batches:
-        start = 0
-        for row, length in enumerate(pc.fill_null(pc.utf8_length(batch.column(1)), 0).to_pylist(), 1):
-            held += length
-            if held >= size:
-                yield block, batch.slice(start, row - start)
-                block, held, start = block + 1, 0, row
-        if start < batch.num_rows:
-            yield block, batch.slice(start)
+def _schema(rows: DataFrame) -> str:
+    return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in rows.schema)
 
 
 def encode_texts(docs: DataFrame, settings: TokenSettings | None = None) -> DataFrame:
@@ -124,45 +157,8 @@ def encode_texts(docs: DataFrame, settings: TokenSettings | None = None) -> Data
     empty for a null or empty text.  A repeated doc_id gives one row for each repetition.  Other
     columns are ignored.
     """
-    settings = settings or TokenSettings()
-    docs = docs.select("doc_id", "text")
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, texts in _blocks(batches, settings.block_chars):
-            packed = pa.BufferOutputStream()
-            with pa.ipc.new_stream(packed, texts.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-                stream.write_batch(texts)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([block]), pa.array([packed.getvalue().to_pybytes()], pa.binary())], ["block", "texts"])
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find = regex.compile(settings.pattern).findall
-        for block, runs in groupby(_blocks(batches, settings.block_chars), itemgetter(0)):
-            words: set[str] = set()
-            for _, texts in runs:
-                for text in texts.column(1):
-                    words.update(find(text.as_py() or ""))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(words), block)), pa.array(list(words), pa.string())], ["block", "word"])
-
-    words = (docs.mapInArrow(split, "block long, word string")
-             .groupBy("word").agg(F.collect_list("block").alias("blocks"))
-             .select("blocks", "word", merge_bytes(F.col("word"), read_ranks(settings.ranks)).alias("ids"))
-             .select(F.explode("blocks").alias("block"), "word", "ids"))
-
-    def look_up(packed: pa.Table, words: pa.Table) -> pa.Table:
-        find, known = regex.compile(settings.pattern).findall, {}
-        for batch in words.select(["word", "ids"]).to_batches():
-            bounds = np.asarray(batch.column(1).offsets).tolist()
-            ids = np.asarray(batch.column(1).values, "<u4").tobytes()
-            known.update(zip(batch.column(0).to_pylist(),
-                             (ids[4 * start:4 * end] for start, end in zip(bounds, bounds[1:]))))
-        texts = pa.concat_tables(pa.ipc.open_stream(texts.as_py()).read_all() for texts in packed["texts"])
-        tokens = (b"".join(map(known.__getitem__, find(text.as_py() or ""))) for text in texts["text"])
-        return pa.table([texts["doc_id"], pa.array(tokens, pa.binary())], ["doc_id", "ids"])
-
-    return (docs.mapInArrow(pack, "block long, texts binary").groupBy("block").cogroup(words.groupBy("block"))
-            .applyInArrow(look_up, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary"))
+    return docs.select("doc_id", "text").mapInArrow(
+        _encoder(settings or TokenSettings()), f"{_schema(docs.select('doc_id'))}, ids binary")
 
 
 def decode_ids(tokens: DataFrame, settings: TokenSettings | None = None) -> DataFrame:
@@ -170,25 +166,20 @@ def decode_ids(tokens: DataFrame, settings: TokenSettings | None = None) -> Data
 
     Null ids give null, an id without a token is an error, and no ids are no bytes.
     """
-    ranks = read_ranks((settings or TokenSettings()).ranks)
-    pieces: list[bytes | None] = [None] * (max(ranks.values()) + 1)
-    for token, rank in ranks.items():
-        pieces[rank] = token
+    return tokens.mapInArrow(_decoder(settings or TokenSettings()), f"{_schema(tokens)}, decoded binary")
 
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [None if ids is None else b"".join(map(pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-                     for ids in (value.as_py() for value in batch.column("ids"))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
-                                             [*batch.schema.names, "decoded"])
 
-    schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in tokens.schema)
-    return tokens.mapInArrow(join, f"{schema}, decoded binary")
+def encode_and_decode(docs: DataFrame, settings: TokenSettings | None = None) -> DataFrame:
+    """``decode_ids`` of ``encode_texts``, in one pass of one Python process for each task."""
+    settings = settings or TokenSettings()
+    encode, decode = _encoder(settings), _decoder(settings)
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: decode(encode(batches)), f"{_schema(docs.select('doc_id'))}, ids binary, decoded binary")
 
 
 def token_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document of an export folder encoded and decoded again, as digests of both."""
-    tokens = encode_texts(read_columns(spark, tables_dir, "documents", "doc_id", "text"))
-    return store(decode_ids(tokens).select(
+    tokens = encode_and_decode(read_columns(spark, tables_dir, "documents", "doc_id", "text"))
+    return store(tokens.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")), "tokens")

@@ -1,12 +1,14 @@
 """Byte-pair tokens against the tokenizer library, and the way back."""
 
+import contextlib
+import io
 import random
 
 import numpy as np
 import pytest
 import tiktoken
 
-from catshift.llm.byte_pairs import TokenSettings, decode_ids, encode_texts, read_ranks
+from catshift.llm.byte_pairs import TokenSettings, decode_ids, encode_and_decode, encode_texts, read_ranks
 
 SCHEMA = "doc_id long, text string, ids string, block string, word string"
 
@@ -37,7 +39,14 @@ def test_tokens_equal_the_library_and_decode(spark, settings, library):
         text = "no id" if row.doc_id is None else texts[row.doc_id] or ""
         assert np.frombuffer(row.ids, "<u4").tolist() == library.encode_ordinary(text), text
         assert row.decoded == text.encode()
+    assert sorted(map(str, encode_and_decode(docs, settings).collect())) == sorted(map(str, found))
 
 
 def test_no_documents_give_no_tokens(spark, settings):
     assert encode_texts(spark.createDataFrame([], SCHEMA), settings).count() == 0
+
+
+def test_texts_are_encoded_where_they_are_read(spark, settings):
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        encode_texts(spark.createDataFrame([(1, "a b", "x", "b", "w")], SCHEMA), settings).explain()
+    assert "MapInArrow" in plan.getvalue() and "Exchange" not in plan.getvalue()
